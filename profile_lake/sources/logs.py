@@ -9,7 +9,7 @@ stream, or from a table of already split lines with columns
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HIDDEN_NAME = r"^[._]"
@@ -76,8 +76,10 @@ def stream_log_files(
     Every directory level below ``root`` is watched; files present at the
     first start are read too. ``max_file_age`` (for example ``"7d"``) skips
     files older than that when first seen, relative to the newest file, as a
-    file stream does by default after a week. Columns: ``value`` and
-    ``file_path``.
+    file stream does by default after a week. Columns: ``value``,
+    ``file_path``, ``arrival_ts`` (the file's modification time) and
+    ``block_start``, which lets :func:`with_line_numbers` number lines
+    inside a micro-batch.
     """
     reader = (
         spark.readStream.format("text")
@@ -90,4 +92,38 @@ def stream_log_files(
     if latest_first:
         reader = reader.option("latestFirst", "true")
     df = reader.load(root)
-    return df.select("value", F.col("_metadata.file_path").alias("file_path"))
+    return df.select(
+        "value",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` (1-based, per file) to lines read by :func:`stream_log_files`.
+
+    Must be applied straight to the scan of one micro-batch (or a batch
+    read with the same columns). A file may be split into blocks read by
+    different tasks; rows of one block keep file order, which
+    ``monotonically_increasing_id`` records. Each row is numbered
+    within its block, and each block is offset by the rows of the file's
+    earlier blocks, so no task ever holds a whole file. Works on a static
+    frame, such as one micro-batch.
+    """
+    lines = lines.withColumn("_row_id", F.monotonically_increasing_id())
+    in_block = Window.partitionBy("file_path", "block_start").orderBy("_row_id")
+    numbered = lines.withColumn("_in_block", F.row_number().over(in_block))
+    blocks = lines.groupBy("file_path", "block_start").agg(F.count(F.lit(1)).alias("_n"))
+    before = (
+        Window.partitionBy("file_path").orderBy("block_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = blocks.select(
+        "file_path", "block_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return (
+        numbered.join(offsets, ["file_path", "block_start"])
+        .withColumn("line_no", (F.col("_offset") + F.col("_in_block")).cast("long"))
+        .drop("_in_block", "_offset", "_row_id")
+    )
