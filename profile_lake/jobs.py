@@ -225,3 +225,74 @@ def merge_new_profiles(
     fresh = new_profiles(rows, spark.table(table)).checkpoint()
     append_to_table(fresh, spark, table)
     return fresh
+
+
+def copy_with_sum(source: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Source rows plus ``sum_a_b`` (64-bit, null on null or overflow) and the load date."""
+    from profile_lake.functions.times import utc_date_int
+    from profile_lake.operators.enrich import with_sum
+
+    ts = F.current_timestamp() if clock is None else clock
+    return with_sum(source).select("a", "b", "sum_a_b", utc_date_int(ts).alias("ingestion_date"))
+
+
+def jdbc_copy_with_sum(
+    spark: SparkSession,
+    url: str,
+    source_table: str,
+    target_table: str,
+    properties: dict[str, str] | None = None,
+    clock: Column | None = None,
+    bounds: tuple[int, int, int] | None = None,
+    single_connection: bool = True,
+) -> None:
+    """Copy a remote table to another, adding ``sum_a_b`` and ``ingestion_date``.
+
+    ``bounds`` = (lower, upper, partitions) splits the read by ranges of
+    ``a``. The write raises on failure instead of logging and going on.
+    """
+    from profile_lake.sinks.jdbc import append_jdbc
+    from profile_lake.sources.jdbc import read_jdbc
+
+    if bounds is None:
+        source = read_jdbc(spark, url, source_table, properties)
+    else:
+        lo, hi, n = bounds
+        source = read_jdbc(spark, url, source_table, properties, "a", lo, hi, n)
+    append_jdbc(copy_with_sum(source, clock), url, target_table, properties,
+                single_connection=single_connection)
+
+
+def table_preview(table: DataFrame, n: int = 20) -> DataFrame:
+    """First ``n`` rows ordered by ``a`` then ``b`` (nulls first), with ``a_text``."""
+    return table.orderBy(F.asc_nulls_first("a"), F.asc_nulls_first("b")).limit(n).select(
+        "a", "b", F.col("a").cast("string").alias("a_text")
+    )
+
+
+def jdbc_table_preview(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A remote table's first column as text, and its first twenty rows."""
+    from profile_lake.sources.jdbc import query_first_column, read_jdbc
+
+    first = query_first_column(spark, url, f"select * from {table}", properties)
+    return table_preview(read_jdbc(spark, url, table, properties)), first
+
+
+def ingest_to_jdbc(
+    spark: SparkSession,
+    log_root: str,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    clock: Column | None = None,
+    single_connection: bool = True,
+) -> None:
+    """Load the log files under ``log_root`` into an existing remote profile table."""
+    from profile_lake.sinks.jdbc import append_jdbc
+
+    rows = profile_rows(read_log_files(spark, log_root), clock, "drop").where(
+        F.col("decode_error").isNull()
+    ).select(*_profile_columns(False))
+    append_jdbc(rows, url, table, properties, single_connection=single_connection)

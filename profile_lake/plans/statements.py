@@ -246,3 +246,69 @@ def query_options_usage(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("query_id").alias("profiles"),
         F.countDistinct("option_value").alias("distinct_values"),
     )
+
+
+def shingles(fp: str = "fingerprint"):
+    """Distinct runs of three consecutive space-separated words of a fingerprint.
+
+    A fingerprint of fewer than three words is its own single shingle.
+    """
+    words = F.split(F.col(fp), " ")
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda i: F.concat_ws(" ", F.slice(words, i + 1, 3)),
+    )
+    return F.array_distinct(F.when(F.size(words) < 3, F.array(F.col(fp))).otherwise(runs))
+
+
+def similar_pairs(fps: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of fingerprints whose shingle sets have Jaccard similarity >= ``threshold``.
+
+    Exact prefix filtering: shingles are ordered rarest first, and two sets
+    with similarity at least ``threshold`` must share a shingle among the
+    first ``|s| - ceil(threshold * |s|) + 1`` of each. Only fingerprints
+    sharing such a rare prefix shingle, and with sizes within the
+    threshold's ratio, become candidates; every candidate is verified
+    exactly, so no pair is missed and none is reported wrongly.
+    """
+    sets = fps.select("fingerprint", shingles().alias("sh")).withColumn("n", F.size("sh"))
+    freq = sets.select(F.explode("sh").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("df")
+    )
+    num, den = threshold.as_integer_ratio()
+    prefix_len = F.col("n") - F.floor((F.col("n") * num + den - 1) / den) + 1
+    ranked = (
+        sets.select("fingerprint", "n", F.explode("sh").alias("token"))
+        .join(freq, "token")
+        .groupBy("fingerprint", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("ordered"))
+    )
+    prefixes = ranked.select(
+        "fingerprint", "n",
+        F.explode(F.slice("ordered", 1, prefix_len.cast("int"))).alias("p"),
+    ).select("fingerprint", "n", F.col("p.token").alias("token"))
+    a = prefixes.alias("a")
+    b = prefixes.alias("b")
+    candidates = a.join(
+        b,
+        (F.col("a.token") == F.col("b.token"))
+        & (F.col("a.fingerprint") < F.col("b.fingerprint"))
+        & (F.col("a.n") * den >= F.col("b.n") * num)
+        & (F.col("b.n") * den >= F.col("a.n") * num),
+    ).select(F.col("a.fingerprint").alias("fp_a"), F.col("b.fingerprint").alias("fp_b")).distinct()
+    sa = sets.select(F.col("fingerprint").alias("fp_a"), F.col("sh").alias("sa"))
+    sb = sets.select(F.col("fingerprint").alias("fp_b"), F.col("sh").alias("sb"))
+    scored = candidates.join(sa, "fp_a").join(sb, "fp_b").select(
+        "fp_a", "fp_b",
+        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
+    )
+    return scored.where(F.col("jaccard") >= threshold)
+
+
+def near_duplicate_statements(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of statement shapes that are nearly the same, to spot copied or drifting queries."""
+    p = load_profiles(spark, root, ["sql_statement"])
+    fps = p.where(F.col("sql_statement").isNotNull()).select(
+        fingerprint("sql_statement").alias("fingerprint")
+    ).distinct()
+    return similar_pairs(fps, threshold)
