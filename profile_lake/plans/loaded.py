@@ -82,3 +82,34 @@ def schema_rows(spark: SparkSession, table: DataFrame) -> DataFrame:
 def describe_schema(spark: SparkSession, root: str) -> DataFrame:
     """Report the column names and types of the profile table."""
     return schema_rows(spark, _loaded(spark, root))
+
+
+# The same reports stated in SQL over a ``loaded_profiles`` view (DuckDB
+# dialect); the tests compare the DataFrame results with them.
+TABLE_PARTITION_STATS_SQL = """
+SELECT ingestion_date, ingestion_hour, count(*) AS row_count,
+       count(DISTINCT user_id) AS distinct_users,
+       min(ingestion_ts) AS first_ingestion_ts, max(ingestion_ts) AS last_ingestion_ts
+FROM loaded_profiles GROUP BY ingestion_date, ingestion_hour
+"""
+
+DEDUPE_LOADED_PROFILES_SQL = """
+SELECT session_id, session_type, user_id, sql_statement, start_time, end_time, query_type,
+       start_time_parsed, end_time_parsed, ingestion_ts, file_name, ingestion_date,
+       ingestion_hour, count(*) AS copies
+FROM loaded_profiles
+GROUP BY ALL
+"""
+
+AUDIT_INGESTION_HOURS_SQL = """
+SELECT ingestion_date, count(*) AS row_count,
+       count(*) FILTER (WHERE ingestion_hour <> hour(ingestion_ts)
+                        OR ingestion_date <> CAST(strftime(ingestion_ts, '%Y%m%d') AS INTEGER)) AS mismatched
+FROM loaded_profiles GROUP BY ingestion_date
+"""
+
+INGESTION_HOUR_12_SQL = """
+SELECT ingestion_ts, hour(ingestion_ts) AS hour_24,
+       (hour(ingestion_ts) + 11) % 12 + 1 AS hour_12
+FROM loaded_profiles
+"""

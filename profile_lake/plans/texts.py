@@ -52,3 +52,11 @@ def session_ids_vs_logs(spark: SparkSession, root: str) -> DataFrame:
     extracted = extract_session_ids(spark, root)
     decoded = decoded_lines(spark, root, keep=())
     return check_session_ids(extracted, decoded)
+
+
+# Session ids stated in SQL over a ``profile_texts`` view (DuckDB dialect).
+EXTRACT_SESSION_IDS_SQL = r"""
+SELECT file_path, line_no, regexp_extract(value, '^\s*Session ID:(.*)$', 1) AS session_id
+FROM profile_texts
+WHERE regexp_matches(value, '^\s*Session ID:')
+"""
