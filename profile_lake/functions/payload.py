@@ -53,24 +53,41 @@ def log_token(value: Column | str, index: int) -> Column:
     return F.get(line_tokens(value), index)
 
 
-def lenient_base64(token: Column) -> Column:
-    """Decode base64 the forgiving way a log shipper's codec does.
+def base64_alphabet(token: Column) -> Column:
+    """First step of lenient base64: the token's base64 characters only.
 
     Stops at the first ``=``, reads ``-`` and ``_`` as ``+`` and ``/`` (the
-    URL-safe alphabet), skips every other character outside the alphabet, and
-    needs no padding. A single dangling character after the last full group
-    carries fewer than eight bits and is dropped. Gives null for a null
-    token and empty bytes when nothing decodes.
+    URL-safe alphabet) and drops every other character outside the alphabet.
     """
     t = F.substring_index(token, "=", 1)
     t = F.translate(t, "-_", "+/")
-    t = F.regexp_replace(t, "[^A-Za-z0-9+/]", "")
-    n = F.length(t)
+    return F.regexp_replace(t, "[^A-Za-z0-9+/]", "")
+
+
+def base64_groups(clean: Column) -> Column:
+    """Second step of lenient base64: bytes of a token holding only the alphabet.
+
+    Padding is optional; a single dangling character after the last full
+    group carries fewer than eight bits and is dropped. Gives empty bytes
+    when nothing decodes. ``clean`` is referenced several times, so pass a
+    column computed by an earlier projection (see :func:`decode_columns`),
+    not an expression, or Spark evaluates the first step once per reference.
+    """
+    n = F.length(clean)
     usable = n - F.when(n % 4 == 1, F.lit(1)).otherwise(F.lit(0))
-    t = F.substring(t, F.lit(1), usable)
-    padded = F.rpad(t, (F.ceil(usable / 4) * 4).cast("int"), "=")
+    padded = F.rpad(F.substring(clean, F.lit(1), usable), (F.ceil(usable / 4) * 4).cast("int"), "=")
+    return F.coalesce(F.try_to_binary(padded, F.lit("base64")), F.lit(b"").cast("binary"))
+
+
+def lenient_base64(token: Column) -> Column:
+    """Decode base64 the forgiving way a log shipper's codec does, in one expression.
+
+    See :func:`base64_alphabet` and :func:`base64_groups`; null for a null
+    token. Convenient for single values; on large frames use the two-step
+    form of :func:`decode_lines`.
+    """
     return F.when(token.isNull(), F.lit(None).cast("binary")).otherwise(
-        F.coalesce(F.try_to_binary(padded, F.lit("base64")), F.lit(b"").cast("binary"))
+        base64_groups(base64_alphabet(token))
     )
 
 
@@ -157,15 +174,15 @@ def summary_decoder(
     return decode_summary
 
 
-def decode_columns(value: Column | str, keys=None, **options) -> Column:
-    """``inline``-able array holding the decoded struct of one line.
+def decode_columns(clean: Column | str, keys=None, **options) -> Column:
+    """``inline``-able array holding the decoded struct of one payload.
 
-    Wrapping the UDF result in ``inline(array(...))`` makes Catalyst evaluate
-    the Python UDF exactly once per row even when later filters and
+    ``clean`` is the column of :func:`base64_alphabet` (null for a short
+    line). Wrapping the UDF result in ``inline(array(...))`` makes Catalyst
+    evaluate the Python UDF exactly once per row even when later filters and
     projections reference several of its fields, while filters on other
     columns (such as path partitions) still push down to the scan.
     """
-    return F.array(summary_decoder(keys, **options)(payload_bytes(value)))
-
-
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_summaries"]))
+    c = F.col(clean) if isinstance(clean, str) else clean
+    payload = F.when(c.isNull(), F.lit(None).cast("binary")).otherwise(base64_groups(c))
+    return F.array(summary_decoder(keys, **options)(payload))

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profile_lake.functions.payload import decode_columns, log_token
+from profile_lake.functions.payload import base64_alphabet, decode_columns, log_token
 from profile_lake.functions.text import one_line_statement, trim_control
 from profile_lake.schema import SUMMARY_FIELDS, SUMMARY_KEYS
 
@@ -23,6 +23,7 @@ def decode_lines(
     keys: Iterable[str] | None = SUMMARY_KEYS,
     value_col: str = "value",
     keep: Iterable[str] | None = None,
+    spread: bool = True,
     **decoder_options,
 ) -> DataFrame:
     """Add ``query_id``, ``summary`` and ``decode_error`` to a frame of lines.
@@ -31,14 +32,41 @@ def decode_lines(
     map of the profile's summary node restricted to ``keys`` (``None`` keeps
     every entry), null when the line does not decode; ``decode_error`` then
     names the failed step. ``keep`` lists the input columns to carry along
-    (default: all).
+    (default: all). ``spread`` lets :func:`spread_small_input` parallelise
+    a small batch input.
     """
     carried = list(lines.columns if keep is None else keep)
-    return lines.select(
+    if spread:
+        lines = spread_small_input(lines)
+    # Two projections: the cleaned token is computed once, then referenced by
+    # the padding arithmetic; Catalyst keeps them apart because collapsing
+    # would repeat the regular expression.
+    staged = lines.select(
         *carried,
         log_token(value_col, 1).alias("query_id"),
-        F.inline(decode_columns(value_col, None if keys is None else tuple(keys), **decoder_options)),
+        base64_alphabet(log_token(value_col, 2)).alias("_b64"),
     )
+    return staged.select(
+        *carried,
+        "query_id",
+        F.inline(decode_columns("_b64", None if keys is None else tuple(keys), **decoder_options)),
+    )
+
+
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer partitions than task slots over all slots.
+
+    Decoding is CPU-bound Python work. A large input already has many more
+    splits than slots and is left alone (no shuffle); a small one, such as a
+    single-row-group file, would otherwise decode in one task. Streaming
+    frames are left alone.
+    """
+    if lines.isStreaming:
+        return lines
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= slots:
+        return lines
+    return lines.repartition(slots)
 
 
 def summary_value(key: str) -> Column:
