@@ -26,8 +26,8 @@ SPACES = " \t\n\v\f\r"
 BUCKETS = 1 << 15
 #: Labelled rows of each class that are used at most, those with the least hash of their id.
 TRAIN_ROWS = 1500
-#: Documents are rejected that are of poor quality with a probability of over nine in ten.
-LEAST_PROBABILITY = 0.1
+#: Documents are rejected that are of poor quality with a probability of over 95 percent.
+LEAST_PROBABILITY = 0.05
 #: Characters whose n-grams are hashed at a time.
 SLAB = 1 << 20
 
