@@ -9,6 +9,7 @@ tree runs in Python, as one vectorised Arrow UDF per batch of rows.
 
 from __future__ import annotations
 
+import sys
 import zlib
 
 import pyarrow as pa
@@ -26,15 +27,12 @@ BAD_ZLIB = "bad_zlib"
 BAD_TREE = "bad_tree"
 FEW_NODES = "few_nodes"
 
-# Upper bound on the inflated size of one profile; a larger one is rejected
-# instead of exhausting the Python worker's memory.
-DEFAULT_MAX_INFLATED = 64 * 1024 * 1024
-
 SUMMARY_TYPE = "struct<summary: map<string,string>, decode_error: string>"
 
 # Ship the decoder's code inside the pickled UDF, so Python workers need not
 # have this package installed.
-cloudpickle.register_pickle_by_value(compact)
+for module in (compact, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(module)
 
 
 def line_tokens(value: Column | str) -> Column:
@@ -100,8 +98,7 @@ def payload_bytes(value: Column | str) -> Column:
     return lenient_base64(log_token(value, 2))
 
 
-def _summaries(payloads: pa.Array, keys, node_index: int, nodes_field: int,
-               info_field: int, max_inflated: int) -> pa.Array:
+def _summaries(payloads: pa.Array, keys, node_index: int, nodes_field: int, info_field: int) -> pa.Array:
     offsets = [0]
     out_keys: list[str] = []
     out_values: list[str] = []
@@ -117,7 +114,7 @@ def _summaries(payloads: pa.Array, keys, node_index: int, nodes_field: int,
         else:
             try:
                 inflater = zlib.decompressobj()
-                tree = inflater.decompress(raw, max_inflated)
+                tree = inflater.decompress(raw)
                 if not inflater.eof:
                     error = BAD_ZLIB
             except zlib.error:
@@ -154,7 +151,6 @@ def summary_decoder(
     node_index: int = 1,
     nodes_field: int = 1,
     info_field: int = 6,
-    max_inflated: int = DEFAULT_MAX_INFLATED,
 ):
     """Build an Arrow UDF from payload bytes to ``struct<summary, decode_error>``.
 
@@ -169,7 +165,7 @@ def summary_decoder(
 
     @F.arrow_udf(SUMMARY_TYPE)
     def decode_summary(payloads: pa.Array) -> pa.Array:
-        return _summaries(payloads, key_set, node_index, nodes_field, info_field, max_inflated)
+        return _summaries(payloads, key_set, node_index, nodes_field, info_field)
 
     return decode_summary
 

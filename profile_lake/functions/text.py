@@ -14,8 +14,8 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 # A quoted literal in which a doubled quote stands for one quote. Written as
 # an unrolled loop so that long literals do not deepen the regex engine's stack.
-SINGLE_QUOTED = r"'[^']*+(?:''[^']*+)*'"
-DOUBLE_QUOTED = r'"[^"]*+(?:""[^"]*+)*"'
+SINGLE_QUOTED = r"'[^']*+(?:''[^']*+)*+'"
+DOUBLE_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +50,7 @@ def fingerprint(statement: Column | str) -> Column:
     """
     s = _col(statement)
     s = F.regexp_replace(s, SINGLE_QUOTED, "?")
-    s = F.regexp_replace(s, r"(?<![A-Za-z0-9_])[0-9]+(?:\.[0-9]+)?(?![A-Za-z0-9_])", "?")
+    s = F.regexp_replace(s, r"(?<![\p{L}0-9_])(?<![0-9]\.)[0-9]++(?:\.[0-9]++)?+(?![\p{L}0-9_])", "?")
     s = F.regexp_replace(s, r"\(\s*+\?(?:\s*+,\s*+\?)*+\s*+\)", "(?)")
     s = F.regexp_replace(s, r"\s+", " ")
     return F.lower(F.trim(s))
@@ -86,9 +86,9 @@ def table_names(statement: Column | str) -> Column:
     kw = "|".join(TABLE_KEYWORDS)
     text = F.concat(F.lit(" "), strip_literals_and_comments(statement))
     pattern = (
-        rf"(?is)(?<![A-Za-z0-9_])(?:{kw})(?![A-Za-z0-9_])"
-        rf"(?:\s+(?:IF\s+NOT\s+EXISTS|IF\s+EXISTS|(?:{kw})(?![A-Za-z0-9_])))*"
-        r"\s+([A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)?)"
+        rf"(?is)(?<![\p{{L}}0-9_])(?:{kw})(?![\p{{L}}0-9_])"
+        rf"(?:\s+(?:IF\s+NOT\s+EXISTS|IF\s+EXISTS|(?:{kw})(?![\p{{L}}0-9_])))*+"
+        r"\s+([\p{L}0-9_]+(?:\.[\p{L}0-9_]+)?)"
     )
     names = F.regexp_extract_all(text, F.lit(pattern), 1)
     return F.transform(names, lambda n: F.lower(n))

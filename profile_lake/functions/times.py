@@ -64,7 +64,10 @@ def utc_hour_start(ts: Column | str) -> Column:
 def epoch_millis_to_ts(token: Column | str) -> Column:
     """Timestamp from an all-digit token of epoch milliseconds, else null."""
     t = _col(token)
-    return F.when(t.rlike(r"^[0-9]{1,18}$"), F.timestamp_millis(t.cast("bigint")))
+    millis = t.try_cast("bigint")
+    # A timestamp holds microseconds in 64 bits; what exceeds that has no timestamp.
+    held = t.rlike(r"^[0-9]+$") & (millis <= F.lit((2**63 - 1) // 1000))
+    return F.when(held, F.timestamp_millis(millis))
 
 
 def duration_ms(start: Column | str, end: Column | str) -> Column:

@@ -222,6 +222,8 @@ def merge_new_profiles(
     rows = profile_rows(lines, clock, "drop", keep=["file_path", "line_no"]).where(
         F.col("decode_error").isNull()
     )
+    stored = {*spark.table(table).columns, "file_path", "line_no"}
+    rows = rows.select(*[name for name in rows.columns if name in stored])
     fresh = new_profiles(rows, spark.table(table)).checkpoint()
     append_to_table(fresh, spark, table)
     return fresh

@@ -23,7 +23,7 @@ def decode_lines(
     keys: Iterable[str] | None = SUMMARY_KEYS,
     value_col: str = "value",
     keep: Iterable[str] | None = None,
-    spread: bool = True,
+    partitions: int | None = None,
     **decoder_options,
 ) -> DataFrame:
     """Add ``query_id``, ``summary`` and ``decode_error`` to a frame of lines.
@@ -32,12 +32,12 @@ def decode_lines(
     map of the profile's summary node restricted to ``keys`` (``None`` keeps
     every entry), null when the line does not decode; ``decode_error`` then
     names the failed step. ``keep`` lists the input columns to carry along
-    (default: all). ``spread`` lets :func:`spread_small_input` parallelise
-    a small batch input.
+    (default: all). Decoding runs where the lines are read; for an input of
+    few large splits, ``partitions`` deals the lines out to so many tasks first.
     """
     carried = list(lines.columns if keep is None else keep)
-    if spread:
-        lines = spread_small_input(lines)
+    if partitions is not None:
+        lines = lines.repartition(partitions)
     # Two projections: the cleaned token is computed once, then referenced by
     # the padding arithmetic; Catalyst keeps them apart because collapsing
     # would repeat the regular expression.
@@ -53,22 +53,6 @@ def decode_lines(
     )
 
 
-def spread_small_input(lines: DataFrame) -> DataFrame:
-    """Spread a batch input with fewer partitions than task slots over all slots.
-
-    Decoding is CPU-bound Python work. A large input already has many more
-    splits than slots and is left alone (no shuffle); a small one, such as a
-    single-row-group file, would otherwise decode in one task. Streaming
-    frames are left alone.
-    """
-    if lines.isStreaming:
-        return lines
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= slots:
-        return lines
-    return lines.repartition(slots)
-
-
 def summary_value(key: str) -> Column:
     """Raw value of one summary key, null when absent."""
     return F.try_element_at(F.col("summary"), F.lit(key))

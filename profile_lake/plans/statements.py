@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -271,11 +273,11 @@ def similar_pairs(fps: DataFrame, threshold: float = 0.8) -> DataFrame:
     threshold's ratio, become candidates; every candidate is verified
     exactly, so no pair is missed and none is reported wrongly.
     """
-    sets = fps.select("fingerprint", shingles().alias("sh")).withColumn("n", F.size("sh"))
+    sets = fps.select("fingerprint", shingles().alias("sh")).withColumn("n", F.size("sh").cast("long"))
     freq = sets.select(F.explode("sh").alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("df")
     )
-    num, den = threshold.as_integer_ratio()
+    num, den = Fraction(str(threshold)).as_integer_ratio()
     prefix_len = F.col("n") - F.floor((F.col("n") * num + den - 1) / den) + 1
     ranked = (
         sets.select("fingerprint", "n", F.explode("sh").alias("token"))
@@ -298,11 +300,9 @@ def similar_pairs(fps: DataFrame, threshold: float = 0.8) -> DataFrame:
     ).select(F.col("a.fingerprint").alias("fp_a"), F.col("b.fingerprint").alias("fp_b")).distinct()
     sa = sets.select(F.col("fingerprint").alias("fp_a"), F.col("sh").alias("sa"))
     sb = sets.select(F.col("fingerprint").alias("fp_b"), F.col("sh").alias("sb"))
-    scored = candidates.join(sa, "fp_a").join(sb, "fp_b").select(
-        "fp_a", "fp_b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
-    )
-    return scored.where(F.col("jaccard") >= threshold)
+    shared, either = F.size(F.array_intersect("sa", "sb")), F.size(F.array_union("sa", "sb"))
+    verified = candidates.join(sa, "fp_a").join(sb, "fp_b").where(shared * den >= either * num)
+    return verified.select("fp_a", "fp_b", (shared / either).alias("jaccard"))
 
 
 def near_duplicate_statements(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:

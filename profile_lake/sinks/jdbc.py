@@ -26,12 +26,12 @@ def append_jdbc(
     its own partitioning. A failure is logged once and raised; a missing
     column fails the write before rows are added.
     """
+    if single_connection:
+        df = df.repartition(1)  # after the work on the rows, which stays parallel
     writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode("append")
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
-    if single_connection:
-        writer = writer.option("numPartitions", 1)
-    elif connections is not None:
+    if connections is not None:
         writer = writer.option("numPartitions", connections)
     try:
         writer.save()

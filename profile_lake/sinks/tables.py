@@ -9,14 +9,13 @@ from pyspark.sql import types as T
 from profile_lake.schema import PARTITION_COLUMNS, PROFILE_TABLE, PROFILE_TABLE_WIDE, TEXT_TABLE
 
 # Options of the pipe-delimited table that make values read back unchanged:
-# no trimming, microsecond timestamps, a null marker distinct from "", and
-# line breaks inside quoted values.
+# no trimming, microsecond timestamps, line breaks inside quoted values, and a
+# null marker that no value is: values of one control character are trimmed.
 DELIMITED_OPTIONS = {
     "sep": "|",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
-    "emptyValue": "",
+    "nullValue": "\u0001",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -76,7 +75,7 @@ def create_delimited_table(
 
 def _escape(v: str) -> str:
     return (
-        v.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\u0000", "\\u0000")
+        v.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\u0000", "\\u0000").replace("\u0001", "\\u0001")
     )
 
 
