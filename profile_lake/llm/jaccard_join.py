@@ -9,9 +9,11 @@ come last, they rarely bring documents together.
 
 Sets that share a first code aren't all paired. In each round a few of them,
 the hubs, are compared with the others; what turns out to be connected needs no
-further comparison, and a hub has met everyone and leaves. Rounds go on until
-nothing that shares a code is unconnected and uncompared, so no link between
-components is lost, and a group of near copies costs as much as its size.
+further comparison, and a hub has met everyone and leaves. Of small groups, all
+that is still unconnected is then paired, and pairs that share too few codes
+are left out. Rounds go on until nothing that shares a code is unconnected and
+uncompared, so no link between components is lost, and a group of near copies
+costs as much as its size.
 
 A hub is compared with many sets at once: they form a prefix tree, which is
 walked once per hub. Sets with the same first codes share the counting of their
@@ -21,10 +23,10 @@ overlap that is needed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from hashlib import blake2b
 from itertools import groupby, islice
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 from profile_lake.llm.batches import row_mapper, rows
 from profile_lake.llm.components import connected_components
 from profile_lake.llm.storage import settled, written
-from profile_lake.llm.words import ngram_hashes, word_hashes
+from profile_lake.llm.words import distinct, ngram_hashes, word_hashes
 from profile_lake.sources.tables import read_table
 
 #: Codes of common n-grams start here, in order of their frequency.
@@ -43,6 +45,8 @@ COMMON_CODE = 1 << 62
 COUNT_AT_ONCE = 4_000_000
 #: Sets in a prefix tree at a time.
 TREE_SIZE = 256
+#: Sets that share a code are all paired only if they are no more than this.
+SMALL_GROUP = 256
 
 
 class CodeOrder:
@@ -51,19 +55,25 @@ class CodeOrder:
     def __init__(self, common: np.ndarray) -> None:
         by_code = np.argsort(common)
         self.common, self.codes = common[by_code], COMMON_CODE + by_code
+        # Few ordinary codes share their first bits with a common one; only those are looked up.
+        self.first_bits = np.zeros(1 << 22, bool)
+        self.first_bits[common >> 40] = True
 
     def set_of(self, text: str | None, width: int) -> np.ndarray:
         """The sorted codes of a text's distinct n-grams."""
         codes = ngram_codes(text, width)
-        if len(self.common) and len(codes):
-            at = np.minimum(np.searchsorted(self.common, codes), len(self.common) - 1)
-            codes = np.sort(np.where(self.common[at] == codes, self.codes[at], codes))
+        maybe = np.flatnonzero(self.first_bits[codes >> 40])
+        if len(maybe):
+            at = np.minimum(np.searchsorted(self.common, codes[maybe]), len(self.common) - 1)
+            found = self.common[at] == codes[maybe]
+            codes[maybe[found]] = self.codes[at[found]]
+            codes.sort()
         return codes
 
 
 def ngram_codes(text: str | None, width: int) -> np.ndarray:
     """The distinct n-grams of a text as sorted 62-bit hashes."""
-    return np.unique(ngram_hashes(word_hashes(text, lower=True), width) >> np.uint64(2)).astype(np.int64)
+    return distinct((ngram_hashes(word_hashes(text, lower=True), width) >> np.uint64(2)).astype(np.int64))
 
 
 def set_id(codes: np.ndarray) -> int | None:
@@ -76,47 +86,49 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
-def similar(a: int, b: int, shared: int, percent: int) -> bool:
-    """Whether two sets of ``a`` and ``b`` codes with ``shared`` common ones reach the similarity."""
-    return 100 * shared >= percent * (a + b - shared)
+def enough(shared: int, sizes: int, percent: int) -> bool:
+    """Whether two sets that have ``sizes`` codes together and ``shared`` in common reach the similarity."""
+    return (100 + percent) * shared >= percent * sizes
 
 
-def tree_matches(query: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[int]:
-    """Indices of the ``sets`` that are similar to ``query``.
+#: The first codes of a set, all of them or some, and how many it has.
+KnownSet = tuple[np.ndarray, int]
+
+
+def tree_matches(query: KnownSet, sets: list[KnownSet], percent: int) -> Iterator[int]:
+    """Indices of the ``sets`` that are similar to ``query``, or may be by the codes that are known.
 
     Sorted sets are a prefix tree: a node is a run of sets with the same first
     codes. Each entry on the stack is a node with what its path shares with the
     query; the codes that all its sets have next are counted once.
     """
-    order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
-    need = percent / (100 + percent)  # of both sizes together
+    wanted, size = query
+    # What lies beyond the query's last known code can't be compared.
+    known = [codes[: np.searchsorted(codes, wanted[-1], "right")] for codes, _ in sets]
+    order = sorted(range(len(sets)), key=lambda i: known[i].tolist())
     stack = [(0, len(order), 0, 0)]
     while stack:
         first, end, depth, shared = stack.pop()
-        low, high = sets[order[first]], sets[order[end - 1]]
+        low, high = known[order[first]], known[order[end - 1]]
         shortest = min(len(low), len(high))
         differ = np.flatnonzero(low[depth:shortest] != high[depth:shortest])
         until = depth + int(differ[0]) if len(differ) else shortest
-        step = low[depth:until]
-        passed = 0
-        if until:
-            passed = int(np.searchsorted(query, low[until - 1], "right"))
-        if len(step):
-            at = np.minimum(np.searchsorted(query, step), len(query) - 1)
-            shared += int(np.count_nonzero(query[at] == step))
-        sizes = [len(sets[i]) for i in order[first:end]]
-        if (
-            shared + max(sizes) - until < ceil(need * (max(sizes) + len(query)) - 1e-6)
-            or shared + len(query) - passed < ceil(need * (min(sizes) + len(query)) - 1e-6)
-        ):
+        if until > depth:
+            step = low[depth:until]
+            shared += int(np.count_nonzero(wanted[np.searchsorted(wanted, step)] == step))
+        passed = int(np.searchsorted(wanted, low[until - 1], "right")) if until else 0
+        sizes = [sets[i][1] for i in order[first:end]]
+        most_of_sets, most_of_query = shared + max(sizes) - until, shared + size - passed
+        if not (enough(most_of_sets, max(sizes) + size, percent) and enough(most_of_query, min(sizes) + size, percent)):
             continue
-        while first < end and len(sets[order[first]]) == until:
-            if similar(until, len(query), shared, percent):
+        while first < end and len(known[order[first]]) == until:
+            other = sets[order[first]][1]
+            if enough(min(shared + other - until, most_of_query), other + size, percent):
                 yield order[first]
             first += 1
         while first < end:
-            branch, code = first, sets[order[first]][until]
-            while first < end and sets[order[first]][until] == code:
+            branch, code = first, known[order[first]][until]
+            while first < end and known[order[first]][until] == code:
                 first += 1
             stack.append((branch, first, until, shared))
 
@@ -154,67 +166,92 @@ def common_order(texts: DataFrame, width: int, most: int) -> CodeOrder:
     return CodeOrder(top.toArrow()["code"].to_numpy()[::-1])
 
 
-def _sized_sets(order: CodeOrder, width: int):
+def _signatures(order: CodeOrder, width: int, percent: int):
     def step(found: Iterator[tuple]) -> Iterator[tuple]:
+        seen: set[int | None] = {None}
         for doc_id, row_key, text in found:
             codes = order.set_of(text, width)
-            yield doc_id, row_key, len(codes), set_id(codes)
+            of = set_id(codes)
+            # Copies within a partition meet others only once.
+            first = None if of in seen else codes[: prefix_size(len(codes), percent)]
+            seen.add(of)
+            yield doc_id, row_key, len(codes), of, first
 
-    return row_mapper(
-        step, pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()), ("size", pa.int64()), ("set", pa.int64())])
-    )
+    fields = [(name, pa.int64()) for name in ("doc_id", "row_key", "size", "set")]
+    return row_mapper(step, pa.schema([*fields, ("first_codes", pa.list_(pa.int64()))]))
 
 
-def _first_codes(order: CodeOrder, width: int, percent: int):
-    schema = pa.schema([("code", pa.int64()), ("set", pa.int64())])
+def _first_codes(columns: tuple) -> KnownSet:
+    size, codes = columns
+    return np.array(codes, np.int64), size
 
-    def batch(codes: list[np.ndarray], sets: list[int]) -> pa.RecordBatch:
-        repeated = np.repeat(np.array(sets, np.int64), [len(c) for c in codes])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(codes)), pa.array(repeated)], schema=schema)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        held: list[np.ndarray] = []
-        sets: list[int] = []
-        for (text,) in rows(batches):
-            codes = order.set_of(text, width)
-            if len(codes) and (of := set_id(codes)) not in seen:
-                seen.add(of)
-                held.append(codes[: prefix_size(len(codes), percent)])
-                sets.append(of)
-                if len(held) == 1000:
-                    yield batch(held, sets)
-                    held, sets = [], []
-        if held:
-            yield batch(held, sets)
-
-    return run
+def _all_codes(order: CodeOrder, width: int, columns: tuple) -> KnownSet:
+    codes = order.set_of(columns[0], width)
+    return codes, len(codes)
 
 
-def _links(order: CodeOrder, width: int, percent: int):
+def _links(known: Callable[[tuple], KnownSet], percent: int):
     def step(found: Iterator[tuple]) -> Iterator[tuple]:
         for (hub, _), group in groupby(found, key=lambda row: row[:2]):
-            query = order.set_of(next(group)[-1], width)
+            query = known(next(group)[4:])
             while part := list(islice(group, TREE_SIZE)):
-                sets = [order.set_of(row[-1], width) for row in part]
-                for i in tree_matches(query, sets, percent):
+                for i in tree_matches(query, [known(row[4:]) for row in part], percent):
                     yield hub, part[i][3]
 
-    return row_mapper(step, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    return row_mapper(step, pa.schema([("hub", pa.int64()), ("set", pa.int64())]))
+
 
+def _compare(pairs: DataFrame, sets: DataFrame, known: Callable[[tuple], KnownSet], percent: int) -> DataFrame:
+    """Those ``pairs`` (hub, set) that are similar by what ``known`` reads from the columns of ``sets``.
 
-def _compare(pairs: DataFrame, texts: DataFrame, order: CodeOrder, width: int, percent: int) -> DataFrame:
-    """Those ``pairs`` of a hub and a set that are similar. A hub with many sets meets them in several cells."""
-    pairs = pairs.withColumn("cell", F.pmod(F.xxhash64("set"), F.lit(64)))
+    A hub with many sets meets them in several cells.
+    """
+    cells = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TREE_SIZE).alias("cells"))
+    pairs = pairs.join(cells, "hub").select("hub", F.pmod(F.xxhash64("set"), "cells").alias("cell"), "set")
     hubs = pairs.select("hub", "cell").distinct().select("hub", "cell", F.lit(0).alias("role"), F.col("hub").alias("set"))
     sides = hubs.unionByName(pairs.select("hub", "cell", F.lit(1).alias("role"), "set"))
-    sides = sides.join(texts, "set").select("hub", "cell", "role", "set", "text")
+    sides = sides.join(sets, "set").select("hub", "cell", "role", "set", *[c for c in sets.columns if c != "set"])
     sorted_sides = sides.repartition("hub", "cell").sortWithinPartitions("hub", "cell", "role", "set")
-    return sorted_sides.mapInArrow(_links(order, width, percent), "a long, b long")
+    return sorted_sides.mapInArrow(_links(known, percent), "hub long, set long")
+
+
+def _unconnected(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """Sets that share a code with one of another component, with their roots and how many share the code."""
+    named = met.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
+        "code", "set", "size", F.coalesce("root", "set").alias("root")
+    )
+    still = named.groupBy("code").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members")
+    )
+    return written(named.join(still.where("least < most").select("code", "members"), "code"), "jaccard-unconnected")
+
+
+def _meetings(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Members and hubs that share a code, aren't connected yet, and whose sizes allow that they are similar."""
+    hubs = hubs.select("code", F.col("set").alias("hub"), F.col("root").alias("hub_root"), F.col("size").alias("hub_size"))
+    near = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
+    return members.join(hubs, "code").where((F.col("root") != F.col("hub_root")) & near)
+
+
+def _likely_pairs(small: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of small groups that share enough first codes to be similar.
+
+    One of two sets has all its first codes in the range that is known of the
+    other, so they have no more in common than the first codes that they share
+    and the codes that it has beyond them. Codes of large groups may be shared.
+    """
+    beyond = [F.ceil(F.col(size) * percent / 100) - 1 for size in ("size", "hub_size")]
+    pairs = _meetings(small, small, percent).where("hub < set").groupBy("hub", "set", "size", "hub_size")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("shared"))
+    unsure = large.groupBy("set").agg(F.count(F.lit(1)).alias("unsure"))
+    pairs = pairs.join(unsure, "set", "left")
+    most = F.col("shared") + F.coalesce("unsure", F.lit(0)) + F.greatest(*beyond)
+    return pairs.where((100 + percent) * most >= percent * (F.col("size") + F.col("hub_size"))).select("hub", "set")
 
 
 def similar_groups(
-    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 65_536, hubs_at_once: int = 256
+    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 18, hubs_at_once: int = 128
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id long, text string), the group of similar documents that it is in.
 
@@ -231,41 +268,45 @@ def similar_groups(
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     texts = docs.select("text")
     order = common_order(texts, width, common)
-    sized = settled(docs.mapInArrow(_sized_sets(order, width), "doc_id long, row_key long, size long, set long"))
-
-    first = texts.mapInArrow(_first_codes(order, width, percent), "code long, set long")
+    signatures = "doc_id long, row_key long, size long, set long, first_codes array<long>"
+    sized = written(docs.mapInArrow(_signatures(order, width, percent), signatures), "jaccard-signatures")
+    first = sized.select(F.explode("first_codes").alias("code"), "set", "size")
     repeated = first.groupBy("code").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("code")
-    met = settled(first.join(repeated, "code").distinct())
+    met = written(first.join(repeated, "code").distinct(), "jaccard-meetings")
 
     # One row of docs holds the text of each set that is still in question.
-    holders = sized.join(met.select("set").distinct(), "set").groupBy("set").agg(F.min("row_key").alias("row_key"))
-    held = docs.select("row_key", "text").join(holders, "row_key").groupBy("row_key", "set").agg(F.first("text").alias("text"))
-    held = written(held.select("set", "text"), "jaccard-texts")
+    holders = sized.join(met.select("set").distinct(), "set").groupBy("set", "size").agg(
+        F.min("row_key").alias("row_key"), F.first("first_codes", ignorenulls=True).alias("first_codes")
+    )
+    held = docs.select("row_key", "text").join(holders, "row_key").dropDuplicates(["row_key"])
+    held = written(held.select("set", "size", "first_codes", "text"), "jaccard-texts")
 
-    links, roots, slots = None, None, 1
+    links, roots, small = None, None, 1
     while True:
-        named = met.withColumn("root", F.col("set"))
-        if roots is not None:
-            named = met.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
-                "code", "set", F.coalesce("root", "set").alias("root")
-            )
-        still = named.groupBy("code").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-        met = settled(named.join(still.where("least < most").select("code"), "code"))
+        if roots is None:
+            met = met.withColumn("root", F.col("set")).withColumn("members", F.lit(small + 1))
+        else:
+            met = _unconnected(met, roots)
         if met.isEmpty():
             break
-        slot = F.pmod(F.xxhash64("set"), F.lit(slots))
-        hubs = met.groupBy("code", slot.alias("slot")).agg(F.min(F.struct("set", "root")).alias("hub"))
-        hubs = hubs.select("code", F.col("hub.set").alias("hub"), F.col("hub.root").alias("hub_root"))
-        pairs = met.join(hubs, "code").where("root != hub_root")
-        pairs = pairs.select(F.least("hub", "set").alias("hub"), F.greatest("hub", "set").alias("set")).distinct()
-        found = settled(_compare(pairs, held, order, width, percent))
+        large = met.where(F.col("members") > small)
+        slot = F.pmod(F.xxhash64("set"), F.lit(1 if roots is None else hubs_at_once))
+        hubs = large.groupBy("code", slot.alias("slot")).agg(F.min(F.struct("set", "root", "size")).alias("hub"))
+        hubs = hubs.select("code", "hub.*").drop("slot")
+        pairs = _meetings(large, hubs, percent).select(F.least("hub", "set").alias("hub"), F.greatest("hub", "set").alias("set"))
+        if roots is not None:
+            pairs = pairs.unionByName(_likely_pairs(met.where(F.col("members") <= small), large, percent))
+        # Most pairs can be told apart by their first codes; the others' texts decide.
+        maybe = settled(_compare(pairs.distinct(), held.drop("text"), _first_codes, percent))
+        found = _compare(maybe, held.select("set", "text"), partial(_all_codes, order, width), percent)
+        found = settled(found.select(F.col("hub").alias("a"), F.col("set").alias("b")))
         links = found if links is None else links.unionByName(found)
         roots = connected_components(links)
-        met = met.select("code", "set").join(hubs.select("code", F.col("hub").alias("set")), ["code", "set"], "left_anti")
-        slots = hubs_at_once
+        met = large.select("code", "set", "size").join(hubs.select("code", "set"), ["code", "set"], "left_anti")
+        small = SMALL_GROUP
 
     if roots is not None:
-        sized = sized.join(roots.withColumnRenamed("node", "set"), "set", "left")
+        sized = sized.drop("first_codes").join(roots.withColumnRenamed("node", "set"), "set", "left")
         sized = sized.withColumn("set", F.coalesce("root", "set"))
     least = sized.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))
     return sized.join(least, "set", "left").select(

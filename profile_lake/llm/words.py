@@ -17,10 +17,12 @@ WORDS = re.compile(WORD)
 #: Bytes hashed at a time, cut where a word ends.
 SLAB = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+_INSIDE = np.ones(256, bool)
+_INSIDE[[0x20, *range(0x09, 0x0E)]] = False
+#: What each byte counts in a hash, as it is and with A-Z as a-z.
+_AS_IS = np.arange(1, 257, dtype=np.uint64)
+_LOWER = _AS_IS.copy()
+_LOWER[ord("A") : ord("Z") + 1] += np.uint64(32)
 
 _FACTOR = 0x9E3779B97F4A7C15
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -53,7 +55,7 @@ def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
     parts, start = [], 0
     while start < len(data):
         end = start + SLAB
-        while end < len(data) and not _SPACE[data[end]]:
+        while end < len(data) and _INSIDE[data[end]]:
             end += 1
         parts.append(_hash_slab(data[start:end], lower))
         start = end
@@ -62,15 +64,14 @@ def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
 
 def _hash_slab(data: np.ndarray, lower: bool) -> np.ndarray:
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    inside[1:-1] = _INSIDE[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     if not len(edges):
         return np.zeros(0, np.uint64)
     starts, ends = edges[::2], edges[1::2]
     powers, inverses = _factor_powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    values = (_LOWER[data] if lower else data).astype(np.uint64)
-    values += np.uint64(1)
+    values = (_LOWER if lower else _AS_IS)[data]
     values *= powers[: len(data)]
     np.cumsum(values, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
@@ -84,6 +85,11 @@ def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     count = len(hashes) - width + 1
     found = np.full(count, width, np.uint64)
     for i in range(width):
-        found = (found ^ hashes[i : i + count]) * np.uint64(_FACTOR)
-        found ^= found >> np.uint64(32)
+        found += hashes[i : i + count] * np.uint64(pow(_FACTOR, i + 1, 1 << 64))
     return mix(found)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) else hashes
