@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -33,15 +34,25 @@ from pyspark.sql import DataFrame, SparkSession
 from profile_lake.llm.batches import row_mapper
 from profile_lake.sources.tables import read_table
 
-#: Transitions, pairs of tokens and pieces remembered at a time; when full, a table starts anew.
+#: Transitions and pairs of tokens, and pieces, remembered at a time; when full, a table starts anew.
 REMEMBERED = 400_000
+PIECES_REMEMBERED = 900_000
 
 
-#: Contractions, words, numbers and signs, each with a space before it, and white space.
+#: Words, numbers and signs, each with a space before it, contractions, and white space.
 PIECES = regex.compile(
-    r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
+    r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: The same for texts of ASCII characters, which ``re`` splits faster.
+ASCII_PIECES = re.compile(
+    r" ?[A-Za-z]++|'(?:[stmd]|re|ve|ll)| ?[0-9]++| ?[^\t-\r A-Za-z0-9]++|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
+
+
+def pieces(text: str) -> list[str]:
+    """The pieces of a text that are encoded apart."""
+    return (ASCII_PIECES if text.isascii() else PIECES).findall(text)
 
 
 class Transducer:
@@ -209,7 +220,7 @@ class ByteBpe:
         self.known: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > PIECES_REMEMBERED:
             self.known.clear()
         ids = self.transducer.encode(piece.encode("utf-8", "replace"))
         self.known[piece] = packed = np.array(ids, "<u4").tobytes()
@@ -218,7 +229,7 @@ class ByteBpe:
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text; null is an empty text."""
         known = self.known.get
-        return np.frombuffer(b"".join([known(p) or self._piece(p) for p in PIECES.findall(text or "")]), "<u4")
+        return np.frombuffer(b"".join([known(p) or self._piece(p) for p in pieces(text or "")]), "<u4")
 
     def decode_bytes(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from profile_lake.llm.batches import row_mapper
-from profile_lake.llm.byte_bpe import PIECES, REMEMBERED, vocabulary_path
+from profile_lake.llm.byte_bpe import PIECES_REMEMBERED, pieces, vocabulary_path
 from profile_lake.llm.storage import new_path, settled
 from profile_lake.llm.words import mix
 from profile_lake.sources.tables import read_table
@@ -50,13 +50,13 @@ class PieceCoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as two bytes each."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > PIECES_REMEMBERED:
             self.known.clear()
-        pieces = [PIECES.findall(text) for text in texts]
-        new = list({piece for of_text in pieces for piece in of_text if piece not in self.known})
+        split = [pieces(text) for text in texts]
+        new = list({piece for of_text in split for piece in of_text if piece not in self.known})
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, "<u2").tobytes()
-        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in pieces]
+        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in split]
 
 
 @lru_cache(maxsize=1)
