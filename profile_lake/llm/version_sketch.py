@@ -45,9 +45,14 @@ class Sketch:
     """A table of cells: how many digests are in each, and their exclusive or."""
 
     def __init__(self, cells: int, digests: Iterable[int] = ()) -> None:
-        self.counts, self.sums, self.checks = [0] * cells, [0] * cells, [0] * cells
+        self.counts, self.sums, self.checks = counts, sums, checks = [0] * cells, [0] * cells, [0] * cells
+        third = cells // 3
         for digest in digests:
-            self._add(digest, 1)
+            check = (digest * 0x9E3779B97F4A7C15 >> 29) & 0xFFFFFFFF
+            for cell in (digest % third, third + (digest >> 20) % third, 2 * third + (digest >> 40) % third):
+                counts[cell] += 1
+                sums[cell] ^= digest
+                checks[cell] ^= check
 
     def _add(self, digest: int, times: int) -> tuple[int, int, int]:
         third = len(self.counts) // 3
@@ -125,8 +130,11 @@ def compared(versions: DataFrame, text: str, others: dict[str, str]) -> DataFram
     kept = [name for name in versions.columns if name not in texts and name not in new]
 
     def step(found: Iterator[tuple]) -> Iterable[tuple]:
+        known: dict[str | None, Fingerprint] = {}
         for row in found:
-            first, *rest = map(Fingerprint, row[len(kept) :])
+            # A text is often compared again in the next row, as when a document follows its neighbour.
+            known = {text: known.get(text) or Fingerprint(text) for text in row[len(kept) :]}
+            first, *rest = (known[text] for text in row[len(kept) :])
             yield *row[: len(kept)], first.sketch().to_text(), *(
                 value for other in rest for value in (other.sketch().to_text(), first.likeness(other))
             )
