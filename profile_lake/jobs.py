@@ -24,7 +24,7 @@ from profile_lake.sinks.tables import (
     create_profile_table,
     flatten_for_text,
 )
-from profile_lake.sources.logs import read_log_files
+from profile_lake.sources.logs import number_lines, read_log_files, with_row_ids
 
 log = logging.getLogger(__name__)
 
@@ -74,22 +74,26 @@ def load_lines(
     quarantine_table: str | None = None,
     location: str | None = None,
     wide: bool = False,
-) -> DataFrame:
-    """Append decodable lines to the Parquet profile table; return the rows loaded.
+) -> None:
+    """Append the decodable ones of ``lines``, just read by ``read_log_files``, to the Parquet profile table.
 
     Creates the schema and table when missing. ``on_error``: ``"fail"``
     stops at the first undecodable line; ``"quarantine"`` writes such lines
-    with their reason to ``quarantine_table`` (Parquet, created when
-    missing); ``"drop"`` skips them. With a quarantine the decoded lines are
-    persisted (memory and disk) so that both outputs come from one decode.
+    with their reason and line number to ``quarantine_table`` (Parquet,
+    created when missing); ``"drop"`` skips them. With a quarantine the
+    decoded fields are persisted (memory and disk) so that both outputs come
+    from one decode; of the raw lines only undecodable ones are.
     """
     if on_error == "quarantine" and not quarantine_table:
         raise ValueError("on_error='quarantine' needs quarantine_table")
     create_profile_table(spark, table, location, wide=wide)
-    rows = profile_rows(lines, clock, "fail" if on_error == "fail" else "drop")
     cached = on_error == "quarantine"
     if cached:
+        rows = profile_rows(with_row_ids(lines), clock, keep=["file_path", "block_start", "row_id"])
+        rows = rows.withColumn("value", F.when(F.col("decode_error").isNotNull(), F.col("value")))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        rows = profile_rows(lines, clock, on_error)
     try:
         good = rows.where(F.col("decode_error").isNull()).select(*_profile_columns(True))
         append_to_table(good, spark, table)
@@ -99,9 +103,8 @@ def load_lines(
                 f"({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in QUARANTINE_TABLE.fields)}) "
                 "USING parquet"
             )
-            bad = rows.where(F.col("decode_error").isNotNull()).select(
-                "file_path", F.lit(None).cast("long").alias("line_no"), "value",
-                F.col("decode_error").alias("reason"),
+            bad = number_lines(rows.where(F.col("decode_error").isNotNull()), rows).select(
+                "file_path", "line_no", "value", F.col("decode_error").alias("reason")
             )
             append_to_table(bad, spark, quarantine_table)
         log.info("loaded profile lines into %s", table)
@@ -111,7 +114,6 @@ def load_lines(
     finally:
         if cached:
             rows.unpersist()
-    return good
 
 
 def ingest_batch(
@@ -124,19 +126,17 @@ def ingest_batch(
     location: str | None = None,
     where: Column | None = None,
     show_schema: bool = True,
-) -> DataFrame:
+) -> None:
     """Load the plain and gzip log files under ``log_root`` once into ``table``.
 
     ``where`` filters on the path partitions ``dt``, ``ns`` and ``app`` so
     that only matching directories are listed and read. Repeated lines and
     twice-delivered files load twice: the table has no key and loads append.
-    Returns the loaded rows (a lazy frame over the same input).
     """
     lines = read_log_files(spark, log_root, where)
-    loaded = load_lines(spark, lines, table, clock, on_error, quarantine_table, location)
+    load_lines(spark, lines, table, clock, on_error, quarantine_table, location)
     if show_schema:
         spark.table(table).printSchema()
-    return loaded
 
 
 def backfill_days(

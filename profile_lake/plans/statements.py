@@ -99,9 +99,10 @@ def approx_top_fingerprints(profiles: DataFrame, n: int = 20, epsilon: float = 0
     fps = profiles.where(F.col("sql_statement").isNotNull()).select(
         fingerprint("sql_statement").alias("fingerprint")
     )
+    # Stored once: slack and counts must come from the same summaries.
     summaries = fps.mapInPandas(
         _heavy_hitter_summaries(counters), "fingerprint string, count long"
-    )
+    ).checkpoint()
     slack = summaries.where(F.col("fingerprint").isNull()).agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("slack")
     )

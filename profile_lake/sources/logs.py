@@ -48,8 +48,8 @@ def read_log_files(
     """Lines of all plain and gzip log files under ``root``.
 
     Columns: ``value`` (the line), the path partitions ``dt`` (date), ``ns``
-    and ``app`` discovered from the directory names, and ``file_path`` (the
-    file's URI). ``where`` may filter on the partition columns; Spark then
+    and ``app`` discovered from the directory names, ``file_path`` (the
+    file's URI) and ``block_start`` (for :func:`number_lines`). ``where`` may filter on the partition columns; Spark then
     lists and reads only the matching directories. Hidden files are skipped
     by the file source itself.
     """
@@ -60,7 +60,9 @@ def read_log_files(
     if where is not None:
         df = df.where(where)
     return df.select(
-        "value", "dt", "ns", "app", F.col("_metadata.file_path").alias("file_path")
+        "value", "dt", "ns", "app",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
     )
 
 
@@ -100,30 +102,41 @@ def stream_log_files(
     )
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` (1-based, per file) to lines read by :func:`stream_log_files`.
-
-    Must be applied straight to the scan of one micro-batch (or a batch
-    read with the same columns). A file may be split into blocks read by
-    different tasks; rows of one block keep file order, which
-    ``monotonically_increasing_id`` records. Each row is numbered
-    within its block, and each block is offset by the rows of the file's
-    earlier blocks, so no task ever holds a whole file. Works on a static
-    frame, such as one micro-batch.
+def with_row_ids(lines: DataFrame) -> DataFrame:
+    """Add ``row_id``, which rises by one from line to line of a file's block.
+
+    Must be applied straight to the scan; :func:`number_lines` turns the ids
+    into line numbers, also after lines were decoded and filtered.
+    """
+    return lines.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def number_lines(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace the ``row_id`` of ``some`` of the ``lines`` by ``line_no`` (1-based, per file).
+
+    A file may be split into blocks read by different tasks. Only each
+    block's first id and number of lines are gathered, so neither texts nor
+    whole files are shuffled to be counted. ``block_start`` is dropped.
     """
-    lines = lines.withColumn("_row_id", F.monotonically_increasing_id())
-    in_block = Window.partitionBy("file_path", "block_start").orderBy("_row_id")
-    numbered = lines.withColumn("_in_block", F.row_number().over(in_block))
-    blocks = lines.groupBy("file_path", "block_start").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = lines.groupBy("file_path", "block_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("row_id").alias("_first")
+    )
     before = (
         Window.partitionBy("file_path").orderBy("block_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = blocks.select(
-        "file_path", "block_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    shifts = blocks.select(
+        "file_path", "block_start",
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
     )
     return (
-        numbered.join(offsets, ["file_path", "block_start"])
-        .withColumn("line_no", (F.col("_offset") + F.col("_in_block")).cast("long"))
-        .drop("_in_block", "_offset", "_row_id")
+        some.join(shifts, ["file_path", "block_start"])
+        .withColumn("line_no", F.col("row_id") + F.col("_shift"))
+        .drop("_shift", "row_id", "block_start")
     )
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to lines just read, such as one micro-batch of :func:`stream_log_files`."""
+    lines = with_row_ids(lines)
+    return number_lines(lines, lines)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -200,3 +201,11 @@ def test_approx_top_fingerprints_bounds(spark, root):
         assert truth[r.fingerprint] <= r.est_queries <= truth[r.fingerprint] + 0.001 * n
     heavy = {f for f, c in truth.items() if c >= 0.05 * n}
     assert heavy <= {r.fingerprint for r in approx}
+
+
+def test_approx_top_fingerprints_with_more_shapes_than_counters(spark):
+    names = ["hot"] * 400 + [f"t{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(500)] + ["warm"] * 100
+    rows = spark.createDataFrame([(f"select x from {name}",) for name in names], "sql_statement string")
+    top = statements.approx_top_fingerprints(rows.repartition(3), 5, 0.02).collect()
+    # Every task drops the rare shapes and counts less of the others; the slack makes up for it.
+    assert {r.fingerprint: r.est_queries for r in top} == {"select x from hot": 400, "select x from warm": 100}
