@@ -5,13 +5,16 @@ first those of ordinary n-grams, by value, then those of the most common
 n-grams, the rarest of them first. A document's set is the sorted list of its
 codes. Two sets that overlap enough must share one of their first codes
 (`prefix_size`), so only sets that meet there are compared. As common passages
-come last, they rarely bring documents together.
+come last, they rarely bring documents together. Where in both sets a shared
+code stands tells how much can follow it: of two similar sets, the smaller one
+has the first code that they share near its start (`early`). Documents that
+merely quote the same passage are told apart by that, without a comparison.
 
 Sets that share a first code aren't all paired. In each round a few of them,
 the hubs, are compared with the others; what turns out to be connected needs no
-further comparison, and a hub has met everyone and leaves. Of small groups, all
-that is still unconnected is then paired, and pairs that share too few codes
-are left out. Rounds go on until nothing that shares a code is unconnected and
+further comparison, and a hub has met everyone and leaves. Only sets that have the
+code early are hubs, and each round takes more of them. Of small groups, all
+that is still unconnected is then paired. Rounds go on until nothing that shares a code is unconnected and
 uncompared, so no link between components is lost, and a group of near copies
 costs as much as its size.
 
@@ -30,11 +33,11 @@ from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profile_lake.llm.batches import row_mapper, rows
-from profile_lake.llm.components import connected_components
+from profile_lake.llm.components import connected_components, near_roots
 from profile_lake.llm.storage import settled, written
 from profile_lake.llm.words import distinct, ngram_hashes, word_hashes
 from profile_lake.sources.tables import read_table
@@ -45,8 +48,8 @@ COMMON_CODE = 1 << 62
 COUNT_AT_ONCE = 4_000_000
 #: Sets in a prefix tree at a time.
 TREE_SIZE = 256
-#: Sets that share a code are all paired only if they are no more than this.
-SMALL_GROUP = 256
+#: Sets that share a code are all paired once they are no more than this many for each hub that a round takes.
+SMALL_GROUP = 8
 
 
 class CodeOrder:
@@ -219,39 +222,36 @@ def _compare(pairs: DataFrame, sets: DataFrame, known: Callable[[tuple], KnownSe
 def _unconnected(met: DataFrame, roots: DataFrame) -> DataFrame:
     """Sets that share a code with one of another component, with their roots and how many share the code."""
     named = met.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
-        "code", "set", "size", F.coalesce("root", "set").alias("root")
+        "code", "set", "size", "rest", "early", F.coalesce("root", "set").alias("root")
     )
     still = named.groupBy("code").agg(
-        F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members")
+        F.min("root").alias("least"),
+        F.max("root").alias("most"),
+        F.max("early").alias("any_early"),
+        F.count(F.lit(1)).alias("members"),
     )
-    return written(named.join(still.where("least < most").select("code", "members"), "code"), "jaccard-unconnected")
+    still = still.where("least < most and any_early").select("code", "members")
+    return written(named.join(still, "code"), "jaccard-unconnected")
 
 
-def _meetings(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Members and hubs that share a code, aren't connected yet, and whose sizes allow that they are similar."""
-    hubs = hubs.select("code", F.col("set").alias("hub"), F.col("root").alias("hub_root"), F.col("size").alias("hub_size"))
-    near = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
-    return members.join(hubs, "code").where((F.col("root") != F.col("hub_root")) & near)
+def _reach(rest: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets with ``sizes`` codes together are similar if they share the ``rest`` of one, from a code on."""
+    return (100 + percent) * rest >= percent * sizes
 
 
-def _likely_pairs(small: DataFrame, large: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members of small groups that share enough first codes to be similar.
+def _meetings(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a member and a hub that aren't connected yet and can be similar if no code before is shared.
 
-    One of two sets has all its first codes in the range that is known of the
-    other, so they have no more in common than the first codes that they share
-    and the codes that it has beyond them. Codes of large groups may be shared.
+    Any two similar sets pass at the first code that they share.
     """
-    beyond = [F.ceil(F.col(size) * percent / 100) - 1 for size in ("size", "hub_size")]
-    pairs = _meetings(small, small, percent).where("hub < set").groupBy("hub", "set", "size", "hub_size")
-    pairs = pairs.agg(F.count(F.lit(1)).alias("shared"))
-    unsure = large.groupBy("set").agg(F.count(F.lit(1)).alias("unsure"))
-    pairs = pairs.join(unsure, "set", "left")
-    most = F.col("shared") + F.coalesce("unsure", F.lit(0)) + F.greatest(*beyond)
-    return pairs.where((100 + percent) * most >= percent * (F.col("size") + F.col("hub_size"))).select("hub", "set")
+    hubs = hubs.select("code", *[F.col(c).alias(f"hub_{c}") for c in ("set", "root", "size", "rest")])
+    near = _reach(F.least("rest", "hub_rest"), F.col("size") + F.col("hub_size"), percent)
+    met = members.join(hubs, "code").where((F.col("root") != F.col("hub_root")) & near)
+    return met.select(F.least("hub_set", "set").alias("hub"), F.greatest("hub_set", "set").alias("set")).distinct()
 
 
 def similar_groups(
-    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 18, hubs_at_once: int = 128
+    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 18, more_hubs: int = 32
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id long, text string), the group of similar documents that it is in.
 
@@ -263,14 +263,17 @@ def similar_groups(
     linked with nothing: component_id is its own doc_id. Rows without a doc_id
     are linked like others, but never name a group; component_id is null where
     a whole group has none. Repeated rows are returned as often as they occur.
-    Columns other than doc_id and text are ignored.
+    Columns other than doc_id and text are ignored. Each round takes up to
+    ``more_hubs`` times as many hubs of a code as the one before.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     texts = docs.select("text")
     order = common_order(texts, width, common)
     signatures = "doc_id long, row_key long, size long, set long, first_codes array<long>"
     sized = written(docs.mapInArrow(_signatures(order, width, percent), signatures), "jaccard-signatures")
-    first = sized.select(F.explode("first_codes").alias("code"), "set", "size")
+    first = sized.select(F.posexplode("first_codes").alias("at", "code"), "set", "size")
+    first = first.select("code", "set", "size", (F.col("size") - F.col("at")).alias("rest"))
+    first = first.withColumn("early", _reach(F.col("rest"), 2 * F.col("size"), percent))
     repeated = first.groupBy("code").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("code")
     met = written(first.join(repeated, "code").distinct(), "jaccard-meetings")
 
@@ -281,7 +284,7 @@ def similar_groups(
     held = docs.select("row_key", "text").join(holders, "row_key").dropDuplicates(["row_key"])
     held = written(held.select("set", "size", "first_codes", "text"), "jaccard-texts")
 
-    links, roots, small = None, None, 1
+    links, roots, small, slots = None, None, 1, 1
     while True:
         if roots is None:
             met = met.withColumn("root", F.col("set")).withColumn("members", F.lit(small + 1))
@@ -289,23 +292,25 @@ def similar_groups(
             met = _unconnected(met, roots)
         if met.isEmpty():
             break
-        large = met.where(F.col("members") > small)
-        slot = F.pmod(F.xxhash64("set"), F.lit(1 if roots is None else hubs_at_once))
-        hubs = large.groupBy("code", slot.alias("slot")).agg(F.min(F.struct("set", "root", "size")).alias("hub"))
-        hubs = hubs.select("code", "hub.*").drop("slot")
-        pairs = _meetings(large, hubs, percent).select(F.least("hub", "set").alias("hub"), F.greatest("hub", "set").alias("set"))
-        if roots is not None:
-            pairs = pairs.unionByName(_likely_pairs(met.where(F.col("members") <= small), large, percent))
+        # Of a small group every early set is a hub, of a large one the least in each slot.
+        slot = F.when(F.col("members") <= small, F.col("set")).otherwise(F.pmod(F.xxhash64("set"), F.lit(slots)))
+        hubs = met.where("early").groupBy("code", slot.alias("slot"))
+        hubs = hubs.agg(F.min(F.struct("set", "root", "size", "rest")).alias("hub")).select("code", "hub.*")
+        pairs = _meetings(met, hubs, percent)
         # Most pairs can be told apart by their first codes; the others' texts decide.
-        maybe = settled(_compare(pairs.distinct(), held.drop("text"), _first_codes, percent))
+        maybe = settled(_compare(pairs, held.drop("text"), _first_codes, percent))
         found = _compare(maybe, held.select("set", "text"), partial(_all_codes, order, width), percent)
         found = settled(found.select(F.col("hub").alias("a"), F.col("set").alias("b")))
         links = found if links is None else links.unionByName(found)
+        # Who is known to be connected only saves comparisons here; the end needs whole components.
+        roots = near_roots(links)
+        met = met.where(F.col("members") > small).drop("root", "members")
+        met = met.join(hubs.select("code", "set"), ["code", "set"], "left_anti")
+        slots *= more_hubs
+        small = SMALL_GROUP * slots
+
+    if links is not None:
         roots = connected_components(links)
-        met = large.select("code", "set", "size").join(hubs.select("code", "set"), ["code", "set"], "left_anti")
-        small = SMALL_GROUP
-
-    if roots is not None:
         sized = sized.drop("first_codes").join(roots.withColumnRenamed("node", "set"), "set", "left")
         sized = sized.withColumn("set", F.coalesce("root", "set"))
     least = sized.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))
