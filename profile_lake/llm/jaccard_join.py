@@ -273,9 +273,9 @@ def similar_groups(
     sized = written(docs.mapInArrow(_signatures(order, width, percent), signatures), "jaccard-signatures")
     first = sized.select(F.posexplode("first_codes").alias("at", "code"), "set", "size")
     first = first.select("code", "set", "size", (F.col("size") - F.col("at")).alias("rest"))
-    first = first.withColumn("early", _reach(F.col("rest"), 2 * F.col("size"), percent))
     repeated = first.groupBy("code").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("code")
     met = written(first.join(repeated, "code").distinct(), "jaccard-meetings")
+    met = met.withColumn("early", _reach(F.col("rest"), 2 * F.col("size"), percent))
 
     # One row of docs holds the text of each set that is still in question.
     holders = sized.join(met.select("set").distinct(), "set").groupBy("set", "size").agg(

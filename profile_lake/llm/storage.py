@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Lets Spark delete a write's shuffle files when it ends, and not only when the JVM next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or a local one for a session that names none."""
     context = spark.sparkContext
@@ -31,5 +35,11 @@ def new_path(spark: SparkSession, name: str) -> str:
 def written(frame: DataFrame, name: str) -> DataFrame:
     """Like :func:`settled`, as compressed Parquet; for frames that hold texts."""
     path = new_path(frame.sparkSession, name)
-    frame.write.option("compression", "zstd").parquet(path)
+    conf = frame.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        frame.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
