@@ -99,7 +99,7 @@ KnownSet = tuple[np.ndarray, int]
 
 
 def tree_matches(query: KnownSet, sets: list[KnownSet], percent: int) -> Iterator[int]:
-    """Indices of the ``sets`` that are similar to ``query``, or may be by the codes that are known.
+    """Indices of the ``sets`` that are similar to ``query``, or may be where not all codes of both are known.
 
     Sorted sets are a prefix tree: a node is a run of sets with the same first
     codes. Each entry on the stack is a node with what its path shares with the
@@ -125,8 +125,11 @@ def tree_matches(query: KnownSet, sets: list[KnownSet], percent: int) -> Iterato
         if not (enough(most_of_sets, max(sizes) + size, percent) and enough(most_of_query, min(sizes) + size, percent)):
             continue
         while first < end and len(known[order[first]]) == until:
-            other = sets[order[first]][1]
-            if enough(min(shared + other - until, most_of_query), other + size, percent):
+            codes, other = sets[order[first]]
+            complete = len(wanted) == size and len(codes) == other
+            # Codes that aren't known may be shared; where all are known, none is left.
+            most = shared if complete else min(shared + other - until, most_of_query)
+            if enough(most, other + size, percent):
                 yield order[first]
             first += 1
         while first < end:

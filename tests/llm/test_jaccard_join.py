@@ -1,6 +1,8 @@
 import random
 
-from profile_lake.llm.jaccard_join import similar_groups, without_near_copies
+import numpy as np
+
+from profile_lake.llm.jaccard_join import similar_groups, tree_matches, without_near_copies
 from profile_lake.llm.words import WORDS
 
 
@@ -49,6 +51,32 @@ def test_groups_equal_brute_force(make_docs):
         assert sorted(map(tuple, got.collect()), key=str) == brute_groups(rows)
 
 
+def test_whole_sets_match_only_if_similar():
+    rng = random.Random(3)
+    sets = [{1, 2, 3, 4, 5, 50}, {1, 2, 3, 4, 5, 100}]
+    sets += [set(range(12)) - set(rng.sample(range(12), 2)) | set(rng.sample(range(12, 99), 2)) for _ in range(60)]
+    known = [(np.array(sorted(codes)), len(codes)) for codes in sets]
+    for codes, query in zip(sets, known):
+        similar = [i for i, other in enumerate(sets) if 100 * len(codes & other) >= 80 * len(codes | other)]
+        assert sorted(tree_matches(query, known, 80)) == similar
+
+
+def test_common_passages_behind_a_shared_header_are_told_apart(make_docs):
+    # Made-up texts: pairs with the same header before different passages, which other texts quote more or less often.
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(3000)]
+    texts = []
+    for _ in range(6):
+        header = rng.choices(words, k=14)
+        for quotes in (3, 9):
+            passage = rng.choices(words, k=200)
+            texts += [header + passage, *(rng.choices(words, k=200) + passage for _ in range(quotes))]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    got = similar_groups(make_docs([(i, text, None) for i, text in rows]).coalesce(1))
+    got = got.select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got), key=str) == brute_groups(rows)
+
+
 def test_one_document_of_each_group_stays(make_docs):
     rows = sample_rows()
     docs = make_docs([(i, text, None) for i, text in rows])
