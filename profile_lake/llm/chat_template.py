@@ -41,7 +41,7 @@ CHAT = (
     "{% else %}{{ turn.text | escape }}{% endif %}</turn>\n{% endfor %}"
 )
 TURN = re.compile(r"<turn ((?:[^\\>]++|\\.)*+)>((?:[^\\<]++|\\.)*+)</turn>\n", re.DOTALL)
-#: A conversation's output goes on in a new row after so many characters.
+#: After so many characters, a conversation's next turn begins a new row.
 PART = 1 << 20
 
 
@@ -236,18 +236,26 @@ def compiled(template: str) -> Callable[[dict], Pieces]:
 
 def _formatted(template: str):
     def step(found: Iterator[tuple]) -> Iterable[tuple]:
-        write = compiled(template)
+        write, begun = compiled(template), 0
+
+        def turns(rows: Iterable[tuple]) -> Iterator[dict]:
+            nonlocal begun
+            for _, role, text in rows:
+                begun += 1
+                yield {"role": role or "", "text": text or ""}
+
         for conv_id, rows in groupby(found, key=lambda row: row[0]):
-            turns = ({"role": role or "", "text": text or ""} for _, role, text in rows)
-            part, texts, spans, size = 0, [], [], 0
-            for text, learnt in write({"turns": turns}):
+            part, texts, spans, size, written = 0, [], [], 0, begun
+            for text, learnt in write({"turns": turns(rows)}):
+                # A turn begins only when all of the one before has been written.
+                if size >= PART and begun > written:
+                    yield conv_id, part, "".join(texts), spans
+                    part, texts, spans, size = part + 1, [], [], 0
+                written = begun
                 if learnt:
                     spans.append((size, size + len(text)))
                 texts.append(text)
                 size += len(text)
-                if size >= PART and text.endswith("\n") and not learnt:
-                    yield conv_id, part, "".join(texts), spans
-                    part, texts, spans, size = part + 1, [], [], 0
             if texts or not part:
                 yield conv_id, part, "".join(texts), spans
 
@@ -270,7 +278,7 @@ def formatted(conversations: DataFrame, template: str = CHAT) -> DataFrame:
     ``conversations`` has conv_id (long), turn, role and text; other columns are
     ignored. Returns conv_id, part, text and learnt (start and end, in
     characters of this part). Very long conversations go on in further parts,
-    cut after a line, which follow each other in the same partition. Turns
+    cut between turns, which follow each other in the same partition. Turns
     are written in order, those without a number last, equal ones by role and
     text; repeated rows are repeated. Null roles and texts are empty. Rows
     without a conv_id are one conversation.

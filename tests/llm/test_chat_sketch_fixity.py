@@ -40,6 +40,18 @@ def test_conversations_are_read_back(spark):
     assert unescape(escape("\\<a>\\\\\n")) == "\\<a>\\\\\n"
 
 
+def test_long_conversations_are_cut_between_turns(spark):
+    # Made-up turns; texts past the size of a part end in line feeds.
+    said = ["short\n", "long <line>\n" * 100_000, "answer\n" * 200_000, "\n", "last\n"]
+    rows = [(1, i, "assistant" if i % 2 else "user", text) for i, text in enumerate(said)]
+    chats = formatted(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert [row.part for row in chats.select("part").collect()] == [0, 1, 2]
+    row = read_back(chats).collect()[0]
+    text = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
+    assert (row.n_turns, row.turns_sha256) == (len(rows), sha256(text.encode()).hexdigest())
+    assert row.loss_sha256 == sha256((said[1] + said[3]).encode()).hexdigest()
+
+
 def test_sketches_recover_all_differences():
     one = "\n".join(f"line {i}" for i in range(400))
     for other in (one, one.replace("line 7\n", "line x\n"), "other\n" * 50, "", None):
