@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date, timedelta
 from hashlib import blake2b
+from itertools import accumulate
 from math import prod
 
 import pyarrow as pa
@@ -89,19 +90,76 @@ def luhn_sum(digits: str) -> int:
     return sum(d - 9 * (d > 9) for d in doubled)
 
 
-def _refill(layout: str, digits: str) -> str:
-    """``layout`` with its digits replaced, in order."""
-    left = iter(digits)
-    return "".join(next(left) if c.isdigit() else c for c in layout)
+def _refill(layout: str, characters: str) -> str:
+    """``layout`` with its digits and letters replaced, in order."""
+    left = iter(characters)
+    return "".join(next(left) if c.isalnum() else c for c in layout)
 
 
-def card(cipher: FormatCipher, text: str) -> str:
+def is_card(digits: str) -> bool:
+    return luhn_sum(digits) % 10 == 0 and int(digits) > 0
+
+
+def card(cipher: FormatCipher, digits: str) -> str:
     """A card number: the first digit tells the network and stays, the last makes the sum right."""
-    digits = "".join(filter(str.isdigit, text))
-    if luhn_sum(digits) % 10 or not int(digits):
-        return text
     body = digits[0] + cipher.characters("card", digits[1:-1])
-    return _refill(text, body + str(-luhn_sum(body + "0") % 10))
+    return body + str(-luhn_sum(body + "0") % 10)
+
+
+def card_places(sizes: list[int]) -> list[tuple[int, int]]:
+    """Where card numbers can stand among groups of digits with these ``sizes``: first group and end, likeliest first.
+
+    Next to other numbers, a card number is looked for in groups of four digits
+    or more, of which the last may be shorter. Smaller groups are taken
+    together as far as they go, or any row of small numbers would hold one.
+    """
+    places, whole_until = [], 0
+    for first in range(len(sizes)):
+        digits, longest = 0, None
+        for end in range(first + 1, len(sizes) + 1):
+            digits += sizes[end - 1]
+            if digits > 19:
+                break
+            if digits >= 13:
+                longest = end
+                groups = tuple(sizes[first:end])
+                if min(groups[:-1], default=4) >= 4:
+                    places.append((0 if len(groups) == 1 or groups in CARD_GROUPS else 1, first, -end))
+        if longest and first >= whole_until:
+            places.append((2, first, -longest))
+            whole_until = longest
+    return [(first, -end) for _, first, end in sorted(places)]
+
+
+def cards(cipher: FormatCipher, text: str) -> tuple[str, list[tuple[int, int]]]:
+    """Groups of digits with the card numbers among them replaced, and where these stand."""
+    groups = [found.span() for found in re.finditer("[0-9]+", text)]
+    digits = "".join(text[start:end] for start, end in groups)
+    sizes = [end - start for start, end in groups]
+    borders = [0, *accumulate(sizes)]
+    taken, chosen = set(), []
+    refused: dict[int, list[tuple[int, int]]] = {}
+    for first, end in card_places(sizes):
+        if taken.isdisjoint(range(first, end)):
+            place = borders[first], borders[end]
+            if is_card(digits[slice(*place)]):
+                taken.update(range(first, end))
+                chosen.append((first, end))
+            else:
+                for group in range(first, end):
+                    refused.setdefault(group, []).append(place)
+    new = list(digits)
+    for first, end in chosen[:: cipher.step]:
+        place = slice(borders[first], borders[end])
+        others = {other for group in range(first, end) for other in refused.get(group, ())}
+        # A leading 1 makes groups of these sizes a phone number.
+        leading = [borders[group] for group in range(first, end) if sizes[group : group + 3] == [4, 3, 4]]
+        ones = [new[i] == "1" for i in leading]
+        while True:  # what was no other number before must be none now, or the value couldn't be found again
+            new[place] = card(cipher, "".join(new[place]))
+            if ones == [new[i] == "1" for i in leading] and not any(is_card("".join(new[slice(*other)])) for other in others):
+                break
+    return _refill(text, "".join(new)), [(groups[first][0], groups[end - 1][1]) for first, end in chosen]
 
 
 def iban(cipher: FormatCipher, text: str) -> str:
@@ -110,11 +168,12 @@ def iban(cipher: FormatCipher, text: str) -> str:
     def rest(country: str, check: str, account: str) -> int:
         return int("".join(str(int(c, 36)) for c in account + country + check)) % 97
 
-    country, check, account = text[:2], text[2:4], text[4:]
+    plain = text.replace(" ", "")
+    country, check, account = plain[:2], plain[2:4], plain[4:]
     if rest(country, check, account) != 1:
         return text
     account = cipher.characters("iban " + country, account)
-    return f"{country}{98 - rest(country, '00', account):02d}{account}"
+    return _refill(text, f"{country}{98 - rest(country, '00', account):02d}{account}")
 
 
 def phone(cipher: FormatCipher, text: str) -> str:
@@ -171,46 +230,69 @@ def day(order: str) -> Callable[[FormatCipher, str], str]:
 
 
 def email(cipher: FormatCipher, text: str) -> str:
-    """An e-mail address: its host stays."""
-    name, _, host = text.rpartition("@")
-    return cipher.characters("email", name) + "@" + host if re.search("[0-9A-Za-z]", name) else text
+    """The name in an e-mail address; its host stays."""
+    return cipher.characters("email", text) if re.search("[0-9A-Za-z]", text) else text
 
 
+#: How card numbers are mostly grouped.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
+#: A card number by its groups alone, which isn't a part of the phone number before it.
+CARD_AHEAD = r"[ -](?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
 #: What is looked for, in this order; nothing starts or ends within a longer number or word.
 FORMATS: dict[str, tuple[str, Callable[[FormatCipher, str], str]]] = {
     "phone": (r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}", phone),
-    "foreign_phone": (r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{1,5}\)?){2,6}", foreign_phone),
+    "foreign_phone": (rf"\+[0-9]{{1,3}}(?:(?!{CARD_AHEAD})[ .-]?\(?[0-9]{{1,5}}\)?){{2,6}}", foreign_phone),
     "social_security": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", social_security),
     "date": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day("ymd")),
     "date_dots": (r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", day("dmy")),
     "date_slashes": (r"[0-9]{2}/[0-9]{2}/[0-9]{4}", day("mdy")),
-    "card": (r"[0-9](?:[ -]?[0-9]){12,18}", card),
     "address": (r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", address),
 }
+START, END = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])"
 NUMBERS = re.compile(
-    r"(?=[0-9+(])(?<![0-9A-Za-z])(?<![0-9][.-])(?:"
+    rf"(?=[0-9+(]){START}(?:"
     + "|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in FORMATS.items())
-    + r")(?![0-9A-Za-z]|[.-][0-9])"
+    # The time of day may follow a date.
+    + rf")(?:{END}|(?<=[0-9]-[0-9][0-9]-[0-9][0-9])(?=[Tt][0-9]))"
+)
+#: Groups of digits, 13 or more together.
+DIGITS = re.compile(rf"(?=[0-9](?:[ -]?[0-9]){{12}}){START}[0-9]++(?:[ -][0-9]++)*{END}")
+#: Characters of a bank account by country, which tell where one that is written in groups of four ends.
+ACCOUNT_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT", 26: "IS TR",
+    27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+IN_FOURS = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: [0-9A-Z]{{4}}){{{size // 4 - 1}}}" + f" [0-9A-Z]{{{size % 4}}}" * (size % 4 > 0)
+    for size, countries in ACCOUNT_SIZES.items()
 )
-ACCOUNT = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}(?![0-9A-Za-z])")
-EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+ACCOUNT = re.compile(rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![0-9A-Za-z])(?:[A-Z]{{2}}[0-9]{{2}}[0-9A-Z]{{11,30}}|{IN_FOURS})(?![0-9A-Za-z])")
+EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+)")
 
 
 def replaced(text: str, cipher: FormatCipher) -> tuple[str, int]:
     """``text`` with pseudonyms, and how many values were replaced. Its length in characters stays, but for addresses'."""
-    count = 0
+    values: list[tuple[int, int, str]] = []
 
     def change(found: re.Match, replace: Callable[[FormatCipher, str], str]) -> str:
-        nonlocal count
         new = replace(cipher, found[0])
-        count += new != found[0]
-        return new
-
-    text = NUMBERS.sub(lambda found: change(found, FORMATS[found.lastgroup][1]), text)
-    text = ACCOUNT.sub(lambda found: change(found, iban), text)
-    if "@" in text:
-        text = EMAIL.sub(lambda found: change(found, email), text)
-    return text, count
+        if new == found[0]:
+            return new
+        values.append((*found.span(), new))
+        return "\0" * len(found[0])  # no part of it is looked at again
+
+    rest = EMAIL.sub(lambda found: change(found, email), text) if "@" in text else text
+    rest = ACCOUNT.sub(lambda found: change(found, iban), rest)
+    rest = NUMBERS.sub(lambda found: change(found, FORMATS[found.lastgroup][1]), rest)
+    for found in DIGITS.finditer(rest):
+        new, places = cards(cipher, found[0])
+        values += [(found.start() + start, found.start() + end, new[start:end]) for start, end in places]
+    parts, done = [], 0
+    for start, end, new in sorted(values):
+        parts += text[done:start], new
+        done = end
+    return "".join(parts) + text[done:], len(values)
 
 
 def pseudonymised(docs: DataFrame, key: str, back: bool = False) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from profile_lake.llm.pseudonyms import FormatCipher, luhn_sum, pseudonymised, replaced
@@ -29,6 +31,36 @@ def test_values_keep_their_format(value):
     assert replaced(text, FormatCipher("key", back=True))[0] == f"see {value}, and {value}."
 
 
+@pytest.mark.parametrize(
+    "value", [*VALUES, "4111111111111111", "3782 822463 10005", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+)
+def test_numbers_beside_a_value_dont_hide_it(value):
+    there, back = FormatCipher("key"), FormatCipher("key", back=True)
+    alone = replaced(value, there)[0]
+    for beside in ("7", "12", "123", "12/27", "90210", "2024 11", "12.5", "5500 0000 0000 0004", "212-555-0187"):
+        for text in (f"{beside} {value}", f"{value} {beside}", f"{beside} {value} {beside}"):
+            new, count = replaced(text, there)
+            assert count and value not in new
+            # How long a foreign phone number is can't be told, so what follows may count as a part of it.
+            assert alone in new or value.startswith("+49")
+            assert replaced(new, back)[0] == text
+
+
+def test_rows_of_numbers_are_restored():
+    # Made-up rows, in which some groups of digits are valid card numbers by chance.
+    rng = random.Random(1)
+    there, back = FormatCipher("k"), FormatCipher("k", back=True)
+    for _ in range(3000):
+        text = " ".join(str(rng.randrange(10 ** rng.choice([2, 3, 4, 4, 4, 5, 6, 16]))) for _ in range(rng.randrange(3, 30)))
+        assert replaced(replaced(text, there)[0], back)[0] == text
+
+
+def test_timestamps_hold_dates():
+    new, count = replaced("at 2024-05-01T12:00:00Z", FormatCipher("key"))
+    assert count == 1 and "2024-05-01" not in new and new.endswith("T12:00:00Z")
+    assert replaced(new, FormatCipher("key", back=True))[0] == "at 2024-05-01T12:00:00Z"
+
+
 def test_card_numbers_stay_valid_and_others_stay():
     assert luhn_sum(replaced("4041894974608795", FormatCipher("k"))[0]) % 10 == 0
     for text in ("4041894974608796", "2023-02-29", "1.2.3.4.5", "300.1.1.1", "version 4.0. of 12 pages", ""):
