@@ -46,6 +46,15 @@ def test_held_out_documents_are_told_apart(make_docs, spark):
     assert {row.doc_id % 3 for row in good_documents(docs, labels).collect()} == {1, 2}
 
 
+def test_few_labels_tell_documents_apart(make_docs, spark):
+    docs, labels = labelled(make_docs, spark)
+    few = labels.where("doc_id < 60")
+    assert few.where("quality = 0").count() == 10
+    for row in rated(docs, train(docs, few)).where("doc_id >= 60").collect():
+        assert row.kept == (row.doc_id % 3 > 0)
+    assert {row.doc_id % 3 for row in good_documents(docs, few).collect()} == {1, 2}
+
+
 def test_odd_rows_and_missing_labels(make_docs, spark):
     docs = make_docs([(1, None, None), (1, "", None), (None, "a b " * 40, None), (2, " ".join(map(str, range(50))), None)])
     model = train(docs, spark.createDataFrame([], "doc_id long, quality int"))
