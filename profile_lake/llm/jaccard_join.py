@@ -261,8 +261,9 @@ def similar_groups(
     Two documents are linked when ``100 * shared >= percent * all`` for their
     sets of distinct ``width``-word n-grams, A-Z taken as a-z; a document with
     fewer words has one n-gram, all of them. Returns doc_id, row_key (a hash of
-    id and text), n_shingles (the set's size) and component_id, the least
-    doc_id that links reach. A null, empty or blank text has no n-grams and is
+    id and text), group_key (one number for the group, null without n-grams),
+    n_shingles (the set's size) and component_id, the least doc_id that links
+    reach; where ids repeat, several groups can have the same. A null, empty or blank text has no n-grams and is
     linked with nothing: component_id is its own doc_id. Rows without a doc_id
     are linked like others, but never name a group; component_id is null where
     a whole group has none. Repeated rows are returned as often as they occur.
@@ -318,13 +319,17 @@ def similar_groups(
         sized = sized.withColumn("set", F.coalesce("root", "set"))
     least = sized.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))
     return sized.join(least, "set", "left").select(
-        "doc_id", "row_key", F.col("size").alias("n_shingles"), F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id")
+        "doc_id",
+        "row_key",
+        F.col("set").alias("group_key"),
+        F.col("size").alias("n_shingles"),
+        F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"),
     )
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The groups of similar texts in all documents: 0.8 or more of distinct five-word n-grams in common."""
-    return similar_groups(read_table(spark, root, "documents")).drop("row_key")
+    return similar_groups(read_table(spark, root, "documents")).drop("row_key", "group_key")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
@@ -335,7 +340,8 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     """
     groups = similar_groups(docs)
     best = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("row_key")))
+    alone = F.col("component_id").isNull() | F.col("group_key").isNull()
+    group = F.struct(F.when(~alone, F.col("group_key")), F.when(alone, F.col("row_key")))
     kept = groups.groupBy(group.alias("of")).agg(F.min(best).alias("best")).select("best.row_key")
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     return keyed.join(kept.withColumnRenamed("row_key", "_row_key"), "_row_key").dropDuplicates(["_row_key"]).drop("_row_key")

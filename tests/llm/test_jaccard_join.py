@@ -88,5 +88,12 @@ def test_one_document_of_each_group_stays(make_docs):
     assert ids.count(None) == 1
 
 
+def test_unrelated_texts_with_the_same_id_stay(make_docs):
+    texts = ["one two three four five six", "red green blue white black grey", ""]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[0]), (3, texts[1])]
+    kept = without_near_copies(make_docs([(i, text, None) for i, text in rows])).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == sorted((1, text) for text in texts)
+
+
 def test_empty_table(make_docs):
     assert similar_groups(make_docs([])).count() == 0
