@@ -4,7 +4,7 @@ Each value is checked (digits that must add up, calendar dates, ranges), read as
 a number below the count of values that its format has, and permuted there with
 a Feistel cipher under a secret key. So a card number becomes another valid card
 number, equal values become equal pseudonyms in all documents, and who has the
-key can restore them.
+key and the places of the pseudonyms can restore them.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date, timedelta
 from hashlib import blake2b
-from itertools import accumulate
 from math import prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from profile_lake.llm.batches import rows
 from profile_lake.sources.tables import read_table
@@ -96,14 +97,22 @@ def _refill(layout: str, characters: str) -> str:
     return "".join(next(left) if c.isalnum() else c for c in layout)
 
 
+#: Card numbers by the ranges that networks issue.
+CARD = re.compile(
+    "4[0-9]{12}(?:[0-9]{3}){0,2}|(?:5[1-5][0-9]{2}|222[1-9]|22[3-9][0-9]|2[3-6][0-9]{2}|27[01][0-9]|2720)[0-9]{12}"
+    "|3[47][0-9]{13}|3(?:0[0-5]|[689][0-9])[0-9]{11,16}|35(?:2[89]|[3-8][0-9])[0-9]{12,15}|(?:5[06-8]|6[0-9])[0-9]{11,17}"
+)
+
+
 def is_card(digits: str) -> bool:
-    return luhn_sum(digits) % 10 == 0 and int(digits) > 0
+    return CARD.fullmatch(digits) is not None and luhn_sum(digits) % 10 == 0
 
 
-def card(cipher: FormatCipher, digits: str) -> str:
-    """A card number: the first digit tells the network and stays, the last makes the sum right."""
-    body = digits[0] + cipher.characters("card", digits[1:-1])
-    return body + str(-luhn_sum(body + "0") % 10)
+def card(cipher: FormatCipher, text: str) -> str:
+    """A card number: the first four digits tell the network and stay, the last makes the sum right."""
+    digits = re.sub("[^0-9]", "", text)
+    body = digits[:4] + cipher.characters("card " + digits[:4], digits[4:-1])
+    return _refill(text, body + str(-luhn_sum(body + "0") % 10))
 
 
 def card_places(sizes: list[int]) -> list[tuple[int, int]]:
@@ -131,35 +140,14 @@ def card_places(sizes: list[int]) -> list[tuple[int, int]]:
     return [(first, -end) for _, first, end in sorted(places)]
 
 
-def cards(cipher: FormatCipher, text: str) -> tuple[str, list[tuple[int, int]]]:
-    """Groups of digits with the card numbers among them replaced, and where these stand."""
+def cards(text: str) -> Iterator[tuple[int, int]]:
+    """Where card numbers stand in groups of digits."""
     groups = [found.span() for found in re.finditer("[0-9]+", text)]
-    digits = "".join(text[start:end] for start, end in groups)
-    sizes = [end - start for start, end in groups]
-    borders = [0, *accumulate(sizes)]
-    taken, chosen = set(), []
-    refused: dict[int, list[tuple[int, int]]] = {}
-    for first, end in card_places(sizes):
-        if taken.isdisjoint(range(first, end)):
-            place = borders[first], borders[end]
-            if is_card(digits[slice(*place)]):
-                taken.update(range(first, end))
-                chosen.append((first, end))
-            else:
-                for group in range(first, end):
-                    refused.setdefault(group, []).append(place)
-    new = list(digits)
-    for first, end in chosen[:: cipher.step]:
-        place = slice(borders[first], borders[end])
-        others = {other for group in range(first, end) for other in refused.get(group, ())}
-        # A leading 1 makes groups of these sizes a phone number.
-        leading = [borders[group] for group in range(first, end) if sizes[group : group + 3] == [4, 3, 4]]
-        ones = [new[i] == "1" for i in leading]
-        while True:  # what was no other number before must be none now, or the value couldn't be found again
-            new[place] = card(cipher, "".join(new[place]))
-            if ones == [new[i] == "1" for i in leading] and not any(is_card("".join(new[slice(*other)])) for other in others):
-                break
-    return _refill(text, "".join(new)), [(groups[first][0], groups[end - 1][1]) for first, end in chosen]
+    taken: set[int] = set()
+    for first, end in card_places([end - start for start, end in groups]):
+        if taken.isdisjoint(range(first, end)) and is_card("".join(text[slice(*group)] for group in groups[first:end])):
+            taken.update(range(first, end))
+            yield groups[first][0], groups[end - 1][1]
 
 
 def iban(cipher: FormatCipher, text: str) -> str:
@@ -271,54 +259,94 @@ ACCOUNT = re.compile(rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![0-9A-Za-z])(?:[A-Z]{{2}}[0-
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+)")
 
 
-def replaced(text: str, cipher: FormatCipher) -> tuple[str, int]:
-    """``text`` with pseudonyms, and how many values were replaced. Its length in characters stays, but for addresses'."""
-    values: list[tuple[int, int, str]] = []
+#: How a value of each kind is replaced, and restored.
+KINDS = {name: replace for name, (_, replace) in FORMATS.items()} | {"email": email, "account": iban, "card": card}
+
+
+def replaced(text: str, cipher: FormatCipher) -> tuple[str, list[tuple[str, int, int]]]:
+    """``text`` with pseudonyms, and where they stand in it: kind, start and end. Only addresses change their length."""
+    values: list[tuple[int, int, str, str]] = []
 
-    def change(found: re.Match, replace: Callable[[FormatCipher, str], str]) -> str:
-        new = replace(cipher, found[0])
+    def change(found: re.Match, kind: str) -> str:
+        new = KINDS[kind](cipher, found[0])
         if new == found[0]:
             return new
-        values.append((*found.span(), new))
+        values.append((*found.span(), kind, new))
         return "\0" * len(found[0])  # no part of it is looked at again
 
-    rest = EMAIL.sub(lambda found: change(found, email), text) if "@" in text else text
-    rest = ACCOUNT.sub(lambda found: change(found, iban), rest)
-    rest = NUMBERS.sub(lambda found: change(found, FORMATS[found.lastgroup][1]), rest)
+    rest = EMAIL.sub(lambda found: change(found, "email"), text) if "@" in text else text
+    rest = ACCOUNT.sub(lambda found: change(found, "account"), rest)
+    rest = NUMBERS.sub(lambda found: change(found, found.lastgroup), rest)
     for found in DIGITS.finditer(rest):
-        new, places = cards(cipher, found[0])
-        values += [(found.start() + start, found.start() + end, new[start:end]) for start, end in places]
-    parts, done = [], 0
-    for start, end, new in sorted(values):
+        for start, end in cards(found[0]):
+            place = slice(found.start() + start, found.start() + end)
+            values.append((place.start, place.stop, "card", card(cipher, text[place])))
+    parts, places, done, size = [], [], 0, 0
+    for start, end, kind, new in sorted(values):
         parts += text[done:start], new
+        size += start - done
+        places.append((kind, size, size + len(new)))
+        size += len(new)
+        done = end
+    return "".join(parts) + text[done:], places
+
+
+def restored(text: str, places: Iterable[tuple[str, int, int]], cipher: FormatCipher) -> str:
+    """The text whose values :func:`replaced` put at these ``places``; ``cipher`` must go back."""
+    parts, done = [], 0
+    for kind, start, end in places:
+        parts += text[done:start], KINDS[kind](cipher, text[start:end])
         done = end
-    return "".join(parts) + text[done:], len(values)
+    return "".join(parts) + text[done:]
 
 
-def pseudonymised(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
-    """``docs`` with pseudonyms in ``text`` and, last, their number in ``n_replaced``; ``back`` restores the values.
+PLACE = T.StructType().add("kind", "string").add("start", "int").add("end", "int")
+PLACES_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    All other columns stay. ``n_chars``, if there is such a column, is counted
-    anew. A null text stays null, with nothing replaced; empty texts, repeated
-    rows and empty tables are nothing special.
+
+def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with pseudonyms in ``text`` and, last, ``places``: the kind, start and end of each, for :func:`restored_documents`.
+
+    A value has the same pseudonym wherever it stands. All other columns stay;
+    ``places`` replaces a column of this name. ``n_chars``, if there is such a
+    column, is counted anew. A null text stays null, with nothing replaced;
+    empty texts, repeated rows and empty tables are nothing special.
     """
-    names = docs.columns
-    docs = docs.drop("n_replaced") if "n_replaced" in names else docs
+    docs = docs.drop("places")
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cipher = FormatCipher(key, back)
+        cipher = FormatCipher(key)
         for batch in batches:
-            new = [(None, 0) if text is None else replaced(text, cipher) for (text,) in rows([batch.select(["text"])])]
-            columns = {name: batch.column(name) for name in batch.schema.names}
-            columns["text"] = pa.array([text for text, _ in new], pa.string())
-            if "n_chars" in columns:
-                sizes = [None if text is None else len(text) for text, _ in new]
-                columns["n_chars"] = pa.array(sizes, columns["n_chars"].type)
-            columns["n_replaced"] = pa.array([count for _, count in new], pa.int64())
+            new = [(None, []) if text is None else replaced(text, cipher) for (text,) in rows([batch.select(["text"])])]
+            columns = _with_texts(batch, [text for text, _ in new])
+            named = [[dict(zip(("kind", "start", "end"), place, strict=True)) for place in places] for _, places in new]
+            columns["places"] = pa.array(named, PLACES_TYPE)
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = docs.select("*").schema.add("n_replaced", "long")
-    return docs.mapInArrow(step, schema)
+    return docs.mapInArrow(step, docs.select("*").schema.add("places", T.ArrayType(PLACE)))
+
+
+def _with_texts(batch: pa.RecordBatch, texts: list[str | None]) -> dict[str, pa.Array]:
+    columns = {name: batch.column(name) for name in batch.schema.names}
+    columns["text"] = pa.array(texts, pa.string())
+    if "n_chars" in columns:
+        columns["n_chars"] = pa.array([None if text is None else len(text) for text in texts], columns["n_chars"].type)
+    return columns
+
+
+def restored_documents(docs: DataFrame, key: str) -> DataFrame:
+    """The documents that :func:`pseudonymised` was given, from its result and the same key."""
+
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cipher = FormatCipher(key, back=True)
+        for batch in batches:
+            old = [
+                text and restored(text, [tuple(place.values()) for place in places], cipher)
+                for text, places in rows([batch.select(["text", "places"])])
+            ]
+            yield pa.RecordBatch.from_pydict(_with_texts(batch.drop_columns(["places"]), old))
+
+    return docs.mapInArrow(step, docs.drop("places").schema)
 
 
 def session_key(spark: SparkSession) -> str:
@@ -326,6 +354,6 @@ def session_key(spark: SparkSession) -> str:
 
 
 def document_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
-    """All documents, with pseudonyms in their texts: doc_id, text, n_replaced."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return pseudonymised(docs, session_key(spark))
+    """All documents, with pseudonyms in their texts: doc_id, text, their number and their places."""
+    docs = pseudonymised(read_table(spark, root, "documents").select("doc_id", "text"), session_key(spark))
+    return docs.select("doc_id", "text", F.size("places").cast("long").alias("n_replaced"), "places")

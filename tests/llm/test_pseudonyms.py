@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from profile_lake.llm.pseudonyms import FormatCipher, luhn_sum, pseudonymised, replaced
+from profile_lake.llm.pseudonyms import FormatCipher, luhn_sum, pseudonymised, replaced, restored, restored_documents
 
 # Made-up personal data of every format.
 VALUES = [
@@ -22,13 +22,13 @@ def test_permutation_leaves_nothing_in_place_and_can_be_undone(size):
 
 @pytest.mark.parametrize("value", VALUES)
 def test_values_keep_their_format(value):
-    text, count = replaced(f"see {value}, and {value}.", FormatCipher("key"))
-    assert count == 2 and value not in text
+    text, places = replaced(f"see {value}, and {value}.", FormatCipher("key"))
+    assert len(places) == 2 and value not in text
     new = text[4 : text.index(", and")]
     assert text == f"see {new}, and {new}."
     if "." not in value or "@" in value:
         assert [c.isdigit() for c in new] == [c.isdigit() for c in value]
-    assert replaced(text, FormatCipher("key", back=True))[0] == f"see {value}, and {value}."
+    assert restored(text, places, FormatCipher("key", back=True)) == f"see {value}, and {value}."
 
 
 @pytest.mark.parametrize(
@@ -39,11 +39,24 @@ def test_numbers_beside_a_value_dont_hide_it(value):
     alone = replaced(value, there)[0]
     for beside in ("7", "12", "123", "12/27", "90210", "2024 11", "12.5", "5500 0000 0000 0004", "212-555-0187"):
         for text in (f"{beside} {value}", f"{value} {beside}", f"{beside} {value} {beside}"):
-            new, count = replaced(text, there)
-            assert count and value not in new
+            new, places = replaced(text, there)
+            assert places and value not in new
             # How long a foreign phone number is can't be told, so what follows may count as a part of it.
             assert alone in new or value.startswith("+49")
-            assert replaced(new, back)[0] == text
+            assert restored(new, places, back) == text
+
+
+def test_card_numbers_have_one_pseudonym_whatever_stands_beside_them():
+    rng = random.Random(2)
+    there = FormatCipher("key")
+    for _ in range(2000):
+        body = f"4{rng.randrange(10**14):014d}"
+        digits = body + str(-luhn_sum(body + "0") % 10)  # made up, with the right sum
+        for card in (digits, " ".join(digits[i : i + 4] for i in range(0, 16, 4))):
+            alone = replaced(card, there)[0]
+            assert alone[:4] == card[:4] and alone != card
+            for text in (f"2024 {card}", f"{card} 2024", f"12 {card} 12/27", f"{card} 123", f"0815 17 {card}"):
+                assert replaced(text, there)[0] == text.replace(card, alone)
 
 
 def test_rows_of_numbers_are_restored():
@@ -52,25 +65,26 @@ def test_rows_of_numbers_are_restored():
     there, back = FormatCipher("k"), FormatCipher("k", back=True)
     for _ in range(3000):
         text = " ".join(str(rng.randrange(10 ** rng.choice([2, 3, 4, 4, 4, 5, 6, 16]))) for _ in range(rng.randrange(3, 30)))
-        assert replaced(replaced(text, there)[0], back)[0] == text
+        assert restored(*replaced(text, there), back) == text
 
 
 def test_timestamps_hold_dates():
-    new, count = replaced("at 2024-05-01T12:00:00Z", FormatCipher("key"))
-    assert count == 1 and "2024-05-01" not in new and new.endswith("T12:00:00Z")
-    assert replaced(new, FormatCipher("key", back=True))[0] == "at 2024-05-01T12:00:00Z"
+    new, places = replaced("at 2024-05-01T12:00:00Z", FormatCipher("key"))
+    assert len(places) == 1 and "2024-05-01" not in new and new.endswith("T12:00:00Z")
+    assert restored(new, places, FormatCipher("key", back=True)) == "at 2024-05-01T12:00:00Z"
 
 
 def test_card_numbers_stay_valid_and_others_stay():
     assert luhn_sum(replaced("4041894974608795", FormatCipher("k"))[0]) % 10 == 0
     for text in ("4041894974608796", "2023-02-29", "1.2.3.4.5", "300.1.1.1", "version 4.0. of 12 pages", ""):
-        assert replaced(text, FormatCipher("k")) == (text, 0)
+        assert replaced(text, FormatCipher("k")) == (text, [])
 
 
 def test_table_keeps_its_columns(make_docs):
     docs = make_docs([(1, None, "a"), (1, "", "a"), (None, VALUES[0], None), (2, VALUES[0], "b")])
     rows = pseudonymised(docs, "key").collect()
-    assert [row.n_replaced for row in rows] == [0, 0, 1, 1]
+    assert [len(row.places) for row in rows] == [0, 0, 1, 1]
     assert rows[2].text == rows[3].text != VALUES[0]
-    assert pseudonymised(docs, "key").columns == [*docs.columns, "n_replaced"]
+    assert pseudonymised(docs, "key").columns == [*docs.columns, "places"]
     assert pseudonymised(docs.limit(0), "key").count() == 0
+    assert restored_documents(pseudonymised(docs, "key"), "key").collect() == docs.collect()
