@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profile_lake.llm.batches import row_mapper, rows
+from profile_lake.llm.batches import free_kept, row_mapper, rows
 from profile_lake.llm.words import mix, ngram_hashes, word_hashes
 from profile_lake.sources.tables import read_table
 
@@ -26,10 +26,8 @@ SPACES = " \t\n\v\f\r"
 BUCKETS = 1 << 15
 #: Labelled rows of each class that are used at most, those with the least hash of their id.
 TRAIN_ROWS = 1500
-#: Documents are rejected that are of poor quality with a probability of over 95 percent, however few labels there are.
-LEAST_PROBABILITY = 0.05
-#: The share of good documents that may lie below those that tell where good ones begin.
-GOOD_BELOW = 0.01
+#: Documents that are less likely than this to be good are rejected.
+LEAST_PROBABILITY = 0.5
 #: Characters whose n-grams are hashed at a time.
 SLAB = 1 << 20
 
@@ -75,15 +73,11 @@ def features(text: str, hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """``weights`` of the buckets; a text's score is their mean over its features, times ``slope`` plus ``offset``.
-
-    Texts with a probability below ``least`` are rejected.
-    """
+    """``weights`` of the buckets; a text's score is their mean over its features, times ``slope`` plus ``offset``."""
 
     weights: np.ndarray
     slope: float
     offset: float
-    least: float = LEAST_PROBABILITY
 
     def probability(self, buckets: np.ndarray) -> float:
         score = float(self.weights[buckets].mean()) if len(buckets) else 0.0
@@ -94,17 +88,6 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def least_probability(score: np.ndarray, good: np.ndarray) -> float:
-    """The probability below which to reject, from calibrated scores of labelled documents.
-
-    With few labels, calibration is careful and gives even clearly poor
-    documents a probability above ``LEAST_PROBABILITY``. Where good documents
-    score higher than the typical poor one, the middle between them decides.
-    """
-    poor, begin = np.median(score[~good]), np.quantile(score[good], GOOD_BELOW)
-    return max(LEAST_PROBABILITY, float(_sigmoid((poor + begin) / 2))) if poor < begin else LEAST_PROBABILITY
-
-
 def fit(
     buckets: list[np.ndarray], shares: list[np.ndarray], good: np.ndarray, prior: float, rounds: int = 120
 ) -> QualityModel:
@@ -140,7 +123,7 @@ def fit(
         hessian = np.array([[(curve * score**2).sum(), (curve * score).sum()], [(curve * score).sum(), curve.sum()]])
         step = np.linalg.solve(hessian + 1e-6 * np.eye(2), [(gap * score).sum(), gap.sum()])
         a, b = a - np.clip(step[0], -1, 1), b - np.clip(step[1], -1, 1)
-    return QualityModel(weights.astype(np.float32), float(a), float(b), least_probability(a * score + b, good))
+    return QualityModel(weights.astype(np.float32), float(a), float(b))
 
 
 def _training_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +184,7 @@ def rated(docs: DataFrame, model: QualityModel | None) -> DataFrame:
             counts = text_counts(text, hashes)
             failed = fails_base(counts[0], counts[-1])
             quality = model.probability(features(text, hashes)) if model else None
-            yield doc_id, *counts, failed, not failed and (quality is None or quality >= model.least), quality
+            yield doc_id, *counts, failed, not failed and (quality is None or quality >= LEAST_PROBABILITY), quality
 
     schema = pa.schema(
         [("doc_id", pa.int64()), *((name, pa.int64()) for name in COUNTS)]
@@ -222,6 +205,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = train(docs, labels)
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             keep = []
             for (text,) in rows([batch.select(["text"])]):
@@ -229,7 +213,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 counts = text_counts(text or "", hashes)
                 keep.append(
                     not fails_base(counts[0], counts[-1])
-                    and (model is None or model.probability(features(text or "", hashes)) >= model.least)
+                    and (model is None or model.probability(features(text or "", hashes)) >= LEAST_PROBABILITY)
                 )
             yield batch.filter(pa.array(keep, pa.bool_()))
 
