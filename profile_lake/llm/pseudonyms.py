@@ -300,7 +300,7 @@ def restored(text: str, places: Iterable[tuple[str, int, int]], cipher: FormatCi
     return "".join(parts) + text[done:]
 
 
-PLACE = T.StructType().add("kind", "string").add("start", "int").add("end", "int")
+PLACE = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer")
 PLACES_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
