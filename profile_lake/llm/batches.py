@@ -9,6 +9,21 @@ import pyarrow as pa
 #: Rows turned into Python objects at a time: long texts are then few in memory.
 SLICE = 128
 
+#: Coders that this Python worker keeps from task to task, by what made them.
+_kept: dict[tuple, object] = {}
+
+
+def kept(make: Callable, *args: object) -> object:
+    """``make(*args)``, made once in each Python worker and kept until a task of another kind calls :func:`free_kept`."""
+    if (make, *args) not in _kept:
+        _kept[make, *args] = make(*args)
+    return _kept[make, *args]
+
+
+def free_kept() -> None:
+    """Give the memory of coders that earlier tasks left in this worker to the present one."""
+    _kept.clear()
+
 
 def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of all batches, in order, as tuples."""

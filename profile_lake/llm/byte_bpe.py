@@ -23,7 +23,6 @@ import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -31,7 +30,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from profile_lake.llm.batches import row_mapper
+from profile_lake.llm.batches import kept, row_mapper
 from profile_lake.sources.tables import read_table
 
 #: Transitions and pairs of tokens, and pieces, remembered at a time; when full, a table starts anew.
@@ -242,10 +241,9 @@ class ByteBpe:
         yield stream.feed(b"", last=True)
 
 
-@lru_cache(maxsize=2)
 def byte_bpe(path: str) -> ByteBpe:
-    """The coder of a vocabulary file, made once in each Python process."""
-    return ByteBpe(path)
+    """The coder of a vocabulary file, which knows the pieces of earlier tasks of this Python worker."""
+    return kept(ByteBpe, path)
 
 
 def vocabulary_path(name: str) -> str:

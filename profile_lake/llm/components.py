@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profile_lake.llm.storage import settled
+from profile_lake.llm.storage import written
 
 
 def near_roots(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def near_roots(links: DataFrame) -> DataFrame:
     both = links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         links.select(F.col("b").alias("node"), F.col("a").alias("root"))
     )
-    least = settled(both.groupBy("node").agg(F.min("root").alias("root")).where("root < node"))
+    least = written(both.groupBy("node").agg(F.min("root").alias("root")).where("root < node"), "least-neighbours")
     further = least.select(F.col("node").alias("root"), F.col("root").alias("least"))
     return least.join(further, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links is only ever aggregated to a minimum or joined on, never gathered.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = settled(edges.where("node != root").distinct())
+    edges = written(edges.where("node != root").distinct(), "edges")
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("node").agg(F.min("root").alias("least"))
         small = large.join(least, "node")
         hung = small.where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        edges = settled(least.select("node", F.col("least").alias("root")).unionByName(hung).distinct())
+        edges = written(least.select("node", F.col("least").alias("root")).unionByName(hung).distinct(), "edges")
         now = edges.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))
         ).first()

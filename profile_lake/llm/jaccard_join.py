@@ -36,16 +36,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profile_lake.llm.batches import row_mapper, rows
+from profile_lake.llm.batches import free_kept, row_mapper, rows
 from profile_lake.llm.components import connected_components, near_roots
-from profile_lake.llm.storage import settled, written
+from profile_lake.llm.storage import written
 from profile_lake.llm.words import distinct, ngram_hashes, word_hashes
 from profile_lake.sources.tables import read_table
 
 #: Codes of common n-grams start here, in order of their frequency.
 COMMON_CODE = 1 << 62
 #: n-grams counted at a time when common ones are searched.
-COUNT_AT_ONCE = 4_000_000
+COUNT_AT_ONCE = 2_000_000
 #: Sets in a prefix tree at a time.
 TREE_SIZE = 256
 #: Sets that share a code are all paired once they are no more than this many for each hub that a round takes.
@@ -148,6 +148,7 @@ def _repeated_codes(width: int):
         return pa.RecordBatch.from_arrays([pa.array(codes[again]), pa.array(texts[again])], schema=schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         held, size = [], 0
         for (text,) in rows(batches):
             held.append(ngram_codes(text, width))
@@ -302,9 +303,9 @@ def similar_groups(
         hubs = hubs.agg(F.min(F.struct("set", "root", "size", "rest")).alias("hub")).select("code", "hub.*")
         pairs = _meetings(met, hubs, percent)
         # Most pairs can be told apart by their first codes; the others' texts decide.
-        maybe = settled(_compare(pairs, held.drop("text"), _first_codes, percent))
+        maybe = written(_compare(pairs, held.drop("text"), _first_codes, percent), "jaccard-candidates")
         found = _compare(maybe, held.select("set", "text"), partial(_all_codes, order, width), percent)
-        found = settled(found.select(F.col("hub").alias("a"), F.col("set").alias("b")))
+        found = written(found.select(F.col("hub").alias("a"), F.col("set").alias("b")), "jaccard-links")
         links = found if links is None else links.unionByName(found)
         # Who is known to be connected only saves comparisons here; the end needs whole components.
         roots = near_roots(links)
