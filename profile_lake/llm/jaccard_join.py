@@ -255,7 +255,7 @@ def _meetings(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_groups(
-    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 18, more_hubs: int = 32
+    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 20, more_hubs: int = 32
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id long, text string), the group of similar documents that it is in.
 
