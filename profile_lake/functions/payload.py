@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from profile_lake.functions import compact
-from profile_lake.functions.compact import FewNodesError, TreeError, node_info_strings
+from profile_lake.functions.compact import FewNodesError, TreeError, node_counters, node_info_strings
 
 # Reasons a line cannot be decoded, in the order the steps run.
 SHORT_LINE = "short_line"
@@ -98,42 +98,39 @@ def payload_bytes(value: Column | str) -> Column:
     return lenient_base64(log_token(value, 2))
 
 
-def _summaries(payloads: pa.Array, keys, node_index: int, nodes_field: int, info_field: int) -> pa.Array:
+def _summary(raw: bytes | None, keys, **places) -> tuple[dict | None, str | None, bytes]:
+    """The info strings of a payload's summary node or why there are none, and the inflated tree."""
+    if raw is None:
+        return None, SHORT_LINE, b""
+    if len(raw) == 0:
+        return None, BAD_BASE64, b""
+    try:
+        inflater = zlib.decompressobj()
+        tree = inflater.decompress(raw)
+    except zlib.error:
+        return None, BAD_ZLIB, b""
+    if not inflater.eof:
+        return None, BAD_ZLIB, b""
+    try:
+        return node_info_strings(tree, keys=keys, **places), None, tree
+    except FewNodesError:
+        return None, FEW_NODES, tree
+    except (TreeError, IndexError):
+        return None, BAD_TREE, tree
+
+
+def _summaries(payloads: pa.Array, keys, **places) -> pa.Array:
     offsets = [0]
     out_keys: list[str] = []
     out_values: list[str] = []
     errors: list[str | None] = []
     null_map: list[bool] = []
     for raw in payloads.to_pylist():
-        error = None
-        info = None
-        if raw is None:
-            error = SHORT_LINE
-        elif len(raw) == 0:
-            error = BAD_BASE64
-        else:
-            try:
-                inflater = zlib.decompressobj()
-                tree = inflater.decompress(raw)
-                if not inflater.eof:
-                    error = BAD_ZLIB
-            except zlib.error:
-                error = BAD_ZLIB
-            if error is None:
-                try:
-                    info = node_info_strings(tree, node_index, nodes_field, info_field, keys)
-                except FewNodesError:
-                    error = FEW_NODES
-                except (TreeError, IndexError):
-                    error = BAD_TREE
-        if info is None:
-            null_map.append(True)
-            offsets.append(offsets[-1])
-        else:
-            null_map.append(False)
-            out_keys.extend(info.keys())
-            out_values.extend(info.values())
-            offsets.append(offsets[-1] + len(info))
+        info, error, _ = _summary(raw, keys, **places)
+        null_map.append(info is None)
+        out_keys.extend(info or ())
+        out_values.extend((info or {}).values())
+        offsets.append(len(out_keys))
         errors.append(error)
     summary = pa.MapArray.from_arrays(
         pa.array(offsets, pa.int32()),
@@ -165,11 +162,42 @@ def summary_decoder(
 
     @F.arrow_udf(SUMMARY_TYPE)
     def decode_summary(payloads: pa.Array) -> pa.Array:
-        return _summaries(payloads, key_set, node_index, nodes_field, info_field)
+        return _summaries(payloads, key_set, node_index=node_index, nodes_field=nodes_field, info_field=info_field)
 
     return decode_summary
 
 
+COUNTERS_TYPE = (
+    "array<struct<node_index: int, parent_index: int, node_name: string, counter_name: string, unit: int, value: bigint>>"
+)
+COUNTER_FIELDS = {
+    "node_index": pa.int32(), "parent_index": pa.int32(), "node_name": pa.string(),
+    "counter_name": pa.string(), "unit": pa.int32(), "value": pa.int64(),
+}
+
+
+def _counters(payloads: pa.Array) -> pa.Array:
+    offsets, found = [], []
+    for raw in payloads.to_pylist():
+        info, _, tree = _summary(raw, frozenset())
+        offsets.append(None if info is None else len(found))
+        found += [] if info is None else node_counters(tree)
+    offsets.append(len(found))
+    columns = zip(*found, strict=True) if found else [[]] * len(COUNTER_FIELDS)
+    arrays = [pa.array(column, kind) for column, kind in zip(columns, COUNTER_FIELDS.values(), strict=True)]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(arrays, names=list(COUNTER_FIELDS)))
+
+
+def decode_counters(payload: Column) -> Column:
+    """All counters of a payload's profile tree; null for a payload without a summary."""
+    return F.arrow_udf(_counters, COUNTERS_TYPE)(payload)
+
+
+def payload_of(clean: Column) -> Column:
+    """The payload from the column of :func:`base64_alphabet`, null for a short line."""
+    return F.when(clean.isNull(), F.lit(None).cast("binary")).otherwise(base64_groups(clean))
+
+
 def decode_columns(clean: Column | str, keys=None, **options) -> Column:
     """``inline``-able array holding the decoded struct of one payload.
 
@@ -180,5 +208,4 @@ def decode_columns(clean: Column | str, keys=None, **options) -> Column:
     columns (such as path partitions) still push down to the scan.
     """
     c = F.col(clean) if isinstance(clean, str) else clean
-    payload = F.when(c.isNull(), F.lit(None).cast("binary")).otherwise(base64_groups(c))
-    return F.array(summary_decoder(keys, **options)(payload))
+    return F.array(summary_decoder(keys, **options)(payload_of(c)))

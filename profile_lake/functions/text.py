@@ -5,6 +5,8 @@ All are native Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,6 +96,16 @@ def table_names(statement: Column | str) -> Column:
     return F.transform(names, lambda n: F.lower(n))
 
 
+def tables_after(statement: Column | str, keywords: Iterable[str]) -> Column:
+    """Like :func:`table_names`, but only names that directly follow one of ``keywords``."""
+    text = F.concat(F.lit(" "), strip_literals_and_comments(statement))
+    pattern = (
+        rf"(?is)(?<![\p{{L}}0-9_])(?:{'|'.join(keywords)})(?![\p{{L}}0-9_])(?:\s+(?:IF\s+NOT\s+EXISTS|IF\s+EXISTS))*+\s+"
+        rf"(?!(?:{'|'.join(TABLE_KEYWORDS)})(?![\p{{L}}0-9_]))([\p{{L}}0-9_]+(?:\.[\p{{L}}0-9_]+)?)"
+    )
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), lambda name: F.lower(name))
+
+
 def statement_kind(statement: Column | str) -> Column:
     """Leading keyword of a statement, upper-cased.
 

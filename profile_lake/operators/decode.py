@@ -13,7 +13,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profile_lake.functions.payload import base64_alphabet, decode_columns, log_token
+from profile_lake.functions.payload import (
+    base64_alphabet,
+    decode_columns,
+    decode_counters,
+    log_token,
+    payload_of,
+)
 from profile_lake.functions.text import one_line_statement, trim_control
 from profile_lake.schema import SUMMARY_FIELDS, SUMMARY_KEYS
 
@@ -53,6 +59,18 @@ def decode_lines(
     )
 
 
+def counters_of_lines(lines: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """One row for each counter of each node of every decodable line, with ``keep`` and ``query_id``.
+
+    Columns after these: node_index, parent_index, node_name, counter_name,
+    unit and value. Repeated counters and lines stay.
+    """
+    staged = lines.select(
+        *keep, log_token("value", 1).alias("query_id"), base64_alphabet(log_token("value", 2)).alias("_b64")
+    )
+    return staged.select(*keep, "query_id", F.inline(decode_counters(payload_of(F.col("_b64")))))
+
+
 def summary_value(key: str) -> Column:
     """Raw value of one summary key, null when absent."""
     return F.try_element_at(F.col("summary"), F.lit(key))

@@ -44,15 +44,16 @@ def decoded_lines(
     root: str,
     extra_keys: Iterable[str] = (),
     keep: Iterable[str] = ("file_path", "line_no"),
+    table: str = "profile_lines",
 ) -> DataFrame:
-    """Decodable, visible lines of the ``profile_lines`` table with their fields.
+    """Decodable, visible lines of a table of log lines with their fields.
 
     Columns: ``keep``, ``query_id``, the eight summary fields, and one column
     per key of ``extra_keys`` named as the key.
     """
     extra = list(extra_keys)
-    lines = visible_lines(read_table(spark, root, "profile_lines"))
-    decoded = decodable(decode_lines(lines, keys=SUMMARY_KEYS + tuple(extra), keep=list(keep)))
+    lines = visible_lines(read_table(spark, root, table))
+    decoded = decodable(decode_lines(lines, keys={*SUMMARY_KEYS, *extra}, keep=list(keep)))
     return summary_fields(
         decoded.select("*", *[summary_value(k).alias(k) for k in extra]),
         keep=[*keep, "query_id", *extra],
@@ -83,14 +84,15 @@ def load_profiles(
     root: str,
     columns: Iterable[str] = SUMMARY_COLUMNS,
     extra_keys: Iterable[str] = (),
+    table: str = "profile_lines",
 ) -> DataFrame:
-    """Profiles of the ``profile_lines`` table under ``root``.
+    """Profiles of a table of log lines under ``root``.
 
     ``columns`` picks which decoded fields are kept; ``extra_keys`` adds
     further summary keys as columns named after the key.
     """
     extra = list(extra_keys)
-    decoded = decoded_lines(spark, root, extra_keys=extra)
+    decoded = decoded_lines(spark, root, extra_keys=extra, table=table)
     return profiles_from_lines(decoded, [*columns, *extra])
 
 

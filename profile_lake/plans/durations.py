@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profile_lake.functions.times import duration_ms
-from profile_lake.operators.profiles import load_profiles
+from profile_lake.functions.text import fingerprint
+from profile_lake.functions.times import duration_ms, utc_date
+from profile_lake.operators.profiles import failed, load_profiles
+from profile_lake.operators.quantiles import middle_values
+from profile_lake.schema import QUERY_OPTIONS
 
 
 def with_duration(profiles: DataFrame) -> DataFrame:
@@ -68,6 +71,69 @@ def approx_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return duration_percentiles(p)
 
 
+def request_pool(options: str) -> Column:
+    """The value of the last ``REQUEST_POOL`` among comma-separated query options; null if there is none or it is empty."""
+    entries = F.filter(F.split(F.col(options), ","), lambda entry: F.trim(F.substring_index(entry, "=", 1)) == "REQUEST_POOL")
+    last = F.try_element_at(F.filter(entries, lambda entry: entry.contains("=")), F.lit(-1))
+    return F.nullif(F.trim(F.substring(last, F.instr(last, "=") + 1, F.length(last))), F.lit(""))
+
+
+def pool_latency(profiles: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per ``pool``, null its own group: queries, those timed, and p50, p95 and p99 of their durations.
+
+    A percentile's rank is wrong by a ``1 / accuracy`` of the pool's queries at
+    most. Quantile sketches are merged, so a pool of any size is summed up where its rows are.
+    """
+    d = F.col("duration_ms")
+    found = with_duration(profiles).groupBy("pool").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count(d).alias("timed"),
+        F.percentile_approx(d, [0.5, 0.95, 0.99], accuracy).alias("_q"),
+    )
+    return found.select(
+        "pool", "queries", "timed",
+        *[F.col("_q")[i].alias(name) for i, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))],
+    )
+
+
+def query_latency_by_pool(spark: SparkSession, root: str) -> DataFrame:
+    """Run-time percentiles per request pool of the shared warehouse, for admission tuning."""
+    p = load_profiles(spark, root, ["start_time", "end_time"], extra_keys=[QUERY_OPTIONS], table="pool_lines")
+    return pool_latency(p.withColumn("pool", request_pool(f"`{QUERY_OPTIONS}`")))
+
+
+def slowdowns(profiles: DataFrame, min_runs: int = 5, recent_days: int = 7) -> DataFrame:
+    """Per statement shape with ``min_runs`` in both periods, its median run time in the last days and before.
+
+    The last of the ``recent_days`` is the latest start date of all profiles
+    that did not fail and have a duration.
+    """
+    micros = F.unix_micros("end_time_parsed") - F.unix_micros("start_time_parsed")
+    runs = profiles.where(~failed()).select(
+        fingerprint("sql_statement").alias("fingerprint"), utc_date("start_time_parsed").alias("day"), micros.alias("micros")
+    )
+    runs = runs.where("fingerprint is not null and micros is not null").checkpoint()
+    latest = runs.agg(F.max("day").alias("latest")).scalar()
+    runs = runs.select("fingerprint", (F.date_diff(latest, F.col("day")) < recent_days).alias("recent"), "micros")
+    medians = middle_values(runs, ["fingerprint", "recent"], "micros")
+    medians = medians.select("fingerprint", "recent", "n", ((F.col("lower") / 1000 + F.col("upper") / 1000) / 2).alias("median"))
+    periods = {"before": F.when(~F.col("recent"), F.struct("n", "median")), "now": F.when(F.col("recent"), F.struct("n", "median"))}
+    both = medians.groupBy("fingerprint").agg(*[F.max(period).alias(name) for name, period in periods.items()])
+    return both.where((F.col("before.n") >= min_runs) & (F.col("now.n") >= min_runs)).select(
+        "fingerprint",
+        F.col("before.n").alias("runs_before"),
+        F.col("now.n").alias("runs_recent"),
+        F.col("before.median").alias("median_before_ms"),
+        F.col("now.median").alias("median_recent_ms"),
+        F.try_divide("now.median", "before.median").alias("slowdown"),
+    )
+
+
+def statement_slowdowns(spark: SparkSession, root: str, min_runs: int = 5) -> DataFrame:
+    """Compare each statement shape's usual run time in the last week with the time before, to find queries that became slower."""
+    return slowdowns(load_profiles(spark, root, ["sql_statement", "query_status", "start_time", "end_time"]), min_runs)
+
+
 def concurrency_peaks(profiles: DataFrame) -> DataFrame:
     """Peak number of queries running at one instant within each UTC minute.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profile_lake.operators.decode import summary_fields
+from profile_lake.operators.dumps import dump_summaries
 from profile_lake.operators.profiles import decoded_lines
 from profile_lake.sources.tables import read_table
 
@@ -33,6 +35,11 @@ def extract_session_ids(spark: SparkSession, root: str) -> DataFrame:
     return session_ids(texts).select("file_path", "line_no", "session_id")
 
 
+def profiles_from_text_dumps(spark: SparkSession, root: str) -> DataFrame:
+    """The eight profile fields of queries known from plain-text dumps, cleaned like those of the logs."""
+    return summary_fields(dump_summaries(read_table(spark, root, "profile_texts")), keep=["file_path", "query_id"])
+
+
 def check_session_ids(extracted: DataFrame, decoded_ids: DataFrame) -> DataFrame:
     """Per dump file: extracted ids and how many equal an id decoded from the logs."""
     ids = extracted.select(

@@ -20,6 +20,7 @@ SUMMARY_COLUMNS = tuple(c for c, _ in SUMMARY_FIELDS)
 SUMMARY_KEYS = tuple(k for _, k in SUMMARY_FIELDS)
 
 # Further summary keys some reports read.
+SQL_STATEMENT = "Sql Statement"
 CONNECTED_USER = "Connected User"
 DELEGATED_USER = "Delegated User"
 COORDINATOR = "Coordinator"

@@ -43,10 +43,10 @@ def string_map(m: dict[str, str]) -> bytes:
     return out
 
 
-def node(info: dict[str, str], name: str = "n", extra: bool = True) -> bytes:
+def node(info: dict[str, str], name: str = "n", extra: bool = True, children: int = 0) -> bytes:
     """A node: name (1), child count (2), counters list (3), a bool (5), info map (6)."""
     out = field(1, 0, 8) + string(name)
-    out += field(2, 1, 5) + varint(zigzag(0))
+    out += field(2, 1, 5) + varint(zigzag(children))
     out += field(3, 2, 9) + bytes([1 << 4 | 12]) + field(1, 0, 8) + string("c") + field(2, 1, 6) + varint(zigzag(42)) + b"\x00"
     last = 3
     if extra:
