@@ -254,6 +254,13 @@ def _meetings(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("hub_set", "set").alias("hub"), F.greatest("hub_set", "set").alias("set")).distinct()
 
 
+def _hubs(met: DataFrame, small: int, slots: int) -> DataFrame:
+    """Of a code with up to ``small`` members every early set, of others the least early set in each of the ``slots``."""
+    slot = F.when(F.col("members") <= small, F.col("set")).otherwise(F.pmod(F.xxhash64("set"), F.lit(slots)))
+    hubs = met.where("early").groupBy("code", slot.alias("slot"))
+    return hubs.agg(F.min(F.struct("set", "root", "size", "rest")).alias("hub")).select("code", "hub.*")
+
+
 def similar_groups(
     docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 20, more_hubs: int = 32
 ) -> DataFrame:
@@ -278,8 +285,9 @@ def similar_groups(
     sized = written(docs.mapInArrow(_signatures(order, width, percent), signatures), "jaccard-signatures")
     first = sized.select(F.posexplode("first_codes").alias("at", "code"), "set", "size")
     first = first.select("code", "set", "size", (F.col("size") - F.col("at")).alias("rest"))
+    first = first.repartition("code")  # once, for counting and for joining
     repeated = first.groupBy("code").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("code")
-    met = written(first.join(repeated, "code").distinct(), "jaccard-meetings")
+    met = written(first.join(repeated.hint("merge"), "code").distinct(), "jaccard-meetings")
     met = met.withColumn("early", _reach(F.col("rest"), 2 * F.col("size"), percent))
 
     # One row of docs holds the text of each set that is still in question.
@@ -289,35 +297,31 @@ def similar_groups(
     held = docs.select("row_key", "text").join(holders, "row_key").dropDuplicates(["row_key"])
     held = written(held.select("set", "size", "first_codes", "text"), "jaccard-texts")
 
-    links, roots, small, slots = None, None, 1, 1
-    while True:
-        if roots is None:
-            met = met.withColumn("root", F.col("set")).withColumn("members", F.lit(small + 1))
-        else:
-            met = _unconnected(met, roots)
-        if met.isEmpty():
-            break
-        # Of a small group every early set is a hub, of a large one the least in each slot.
-        slot = F.when(F.col("members") <= small, F.col("set")).otherwise(F.pmod(F.xxhash64("set"), F.lit(slots)))
-        hubs = met.where("early").groupBy("code", slot.alias("slot"))
-        hubs = hubs.agg(F.min(F.struct("set", "root", "size", "rest")).alias("hub")).select("code", "hub.*")
-        pairs = _meetings(met, hubs, percent)
+    def compared(pairs: DataFrame) -> DataFrame:
         # Most pairs can be told apart by their first codes; the others' texts decide.
         maybe = written(_compare(pairs, held.drop("text"), _first_codes, percent), "jaccard-candidates")
         found = _compare(maybe, held.select("set", "text"), partial(_all_codes, order, width), percent)
-        found = written(found.select(F.col("hub").alias("a"), F.col("set").alias("b")), "jaccard-links")
-        links = found if links is None else links.unionByName(found)
+        return written(found.select(F.col("hub").alias("a"), F.col("set").alias("b")), "jaccard-links")
+
+    # At first each set meets one hub only, the least of those that its codes lead to: that connects most copies.
+    alone = met.withColumns({"root": F.col("set"), "members": F.lit(2)})
+    links = compared(_meetings(alone, _hubs(alone, 1, 1), percent).groupBy("set").agg(F.min("hub").alias("hub")))
+    small, slots = 1, 1
+    while True:
         # Who is known to be connected only saves comparisons here; the end needs whole components.
-        roots = near_roots(links)
+        met = _unconnected(met, near_roots(links))
+        if met.isEmpty():
+            break
+        hubs = _hubs(met, small, slots)
+        links = links.unionByName(compared(_meetings(met, hubs, percent)))
         met = met.where(F.col("members") > small).drop("root", "members")
         met = met.join(hubs.select("code", "set"), ["code", "set"], "left_anti")
         slots *= more_hubs
         small = SMALL_GROUP * slots
 
-    if links is not None:
-        roots = connected_components(links)
-        sized = sized.drop("first_codes").join(roots.withColumnRenamed("node", "set"), "set", "left")
-        sized = sized.withColumn("set", F.coalesce("root", "set"))
+    roots = connected_components(links)
+    sized = sized.drop("first_codes").join(roots.withColumnRenamed("node", "set"), "set", "left")
+    sized = sized.withColumn("set", F.coalesce("root", "set"))
     least = sized.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))
     return sized.join(least, "set", "left").select(
         "doc_id",
