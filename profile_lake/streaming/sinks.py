@@ -59,7 +59,9 @@ def keyed_table_writer(path: str, keys: Sequence[str], part: Column):
 
 def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of a keyed table; none if no batch has written any yet."""
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop(PART_COL)
 
 
 def first_rows_writer(path: str, key: str, order: Sequence[str], arrival: str, remember_days: int, prepare):
