@@ -50,6 +50,8 @@ COUNT_AT_ONCE = 2_000_000
 TREE_SIZE = 256
 #: Sets that share a code are all paired once they are no more than this many for each hub that a round takes.
 SMALL_GROUP = 8
+#: Sides of comparisons that are broadcast to the sets' codes or texts; at 40 bytes each, 20 MB. More are shuffled.
+FEW_SIDES = 500_000
 
 
 class CodeOrder:
@@ -200,7 +202,9 @@ def _all_codes(order: CodeOrder, width: int, columns: tuple) -> KnownSet:
 
 def _links(known: Callable[[tuple], KnownSet], percent: int):
     def step(found: Iterator[tuple]) -> Iterator[tuple]:
-        for (hub, _), group in groupby(found, key=lambda row: row[:2]):
+        # A row that is repeated in the table comes as often, one after the other.
+        single = (next(same) for _, same in groupby(found, key=lambda row: row[:4]))
+        for (hub, _), group in groupby(single, key=lambda row: row[:2]):
             query = known(next(group)[4:])
             while part := list(islice(group, TREE_SIZE)):
                 for i in tree_matches(query, [known(row[4:]) for row in part], percent):
@@ -209,16 +213,23 @@ def _links(known: Callable[[tuple], KnownSet], percent: int):
     return row_mapper(step, pa.schema([("hub", pa.int64()), ("set", pa.int64())]))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, known: Callable[[tuple], KnownSet], percent: int) -> DataFrame:
-    """Those ``pairs`` (hub, set) that are similar by what ``known`` reads from the columns of ``sets``.
-
-    A hub with many sets meets them in several cells.
-    """
+def _sides(pairs: DataFrame) -> DataFrame:
+    """The hub (role 0) and the other sets (role 1) of each comparison. A hub with many sets meets them in several cells."""
+    pairs = written(pairs, "jaccard-pairs")
     cells = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TREE_SIZE).alias("cells"))
     pairs = pairs.join(cells, "hub").select("hub", F.pmod(F.xxhash64("set"), "cells").alias("cell"), "set")
     hubs = pairs.select("hub", "cell").distinct().select("hub", "cell", F.lit(0).alias("role"), F.col("hub").alias("set"))
-    sides = hubs.unionByName(pairs.select("hub", "cell", F.lit(1).alias("role"), "set"))
-    sides = sides.join(sets, "set").select("hub", "cell", "role", "set", *[c for c in sets.columns if c != "set"])
+    return written(hubs.unionByName(pairs.select("hub", "cell", F.lit(1).alias("role"), "set")), "jaccard-sides")
+
+
+def _joined(sides: DataFrame, large: DataFrame, key: str) -> DataFrame:
+    """``sides``, a stored table, with the columns of ``large``, which is only shuffled if there are many sides."""
+    return large.join(F.broadcast(sides) if sides.count() <= FEW_SIDES else sides, key)
+
+
+def _similar(sides: DataFrame, columns: list[str], known: Callable[[tuple], KnownSet], percent: int) -> DataFrame:
+    """The pairs (hub, set) among ``sides`` that are similar by what ``known`` reads from ``columns``."""
+    sides = sides.select("hub", "cell", "role", "set", *columns)
     sorted_sides = sides.repartition("hub", "cell").sortWithinPartitions("hub", "cell", "role", "set")
     return sorted_sides.mapInArrow(_links(known, percent), "hub long, set long")
 
@@ -294,13 +305,15 @@ def similar_groups(
     holders = sized.join(met.select("set").distinct(), "set").groupBy("set", "size").agg(
         F.min("row_key").alias("row_key"), F.first("first_codes", ignorenulls=True).alias("first_codes")
     )
-    held = docs.select("row_key", "text").join(holders, "row_key").dropDuplicates(["row_key"])
-    held = written(held.select("set", "size", "first_codes", "text"), "jaccard-texts")
+    holders = written(holders, "jaccard-holders")
+    codes, keys = holders.select("set", "size", "first_codes"), holders.select("set", "row_key")
 
     def compared(pairs: DataFrame) -> DataFrame:
         # Most pairs can be told apart by their first codes; the others' texts decide.
-        maybe = written(_compare(pairs, held.drop("text"), _first_codes, percent), "jaccard-candidates")
-        found = _compare(maybe, held.select("set", "text"), partial(_all_codes, order, width), percent)
+        sides = _joined(_sides(pairs), codes, "set")
+        maybe = written(_similar(sides, ["size", "first_codes"], _first_codes, percent), "jaccard-candidates")
+        sides = _joined(written(_joined(_sides(maybe), keys, "set"), "jaccard-sides"), docs.select("row_key", "text"), "row_key")
+        found = _similar(sides, ["text"], partial(_all_codes, order, width), percent)
         return written(found.select(F.col("hub").alias("a"), F.col("set").alias("b")), "jaccard-links")
 
     # At first each set meets one hub only, the least of those that its codes lead to: that connects most copies.
