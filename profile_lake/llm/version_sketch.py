@@ -9,6 +9,7 @@ versions are put in a larger one.
 
 from __future__ import annotations
 
+import re
 from base64 import b64encode
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -25,16 +26,24 @@ FIRST_CELLS = 30
 LARGER = 4
 #: Longer paragraphs count as several, of so many words each.
 PARAGRAPH_WORDS = 8
+#: A word with the space after it; a longer word, or text that is written without spaces, counts as several.
+WORD = re.compile("[^ ]{1,16} ?| ")
 
 
 def paragraph_digests(text: str | None) -> list[int]:
-    """A 64-bit digest of each paragraph; the second of two equal ones has another than the first. An empty text has none."""
+    """A 64-bit digest of each paragraph; the second of two equal ones has another than the first. An empty text has none.
+
+    The first paragraphs of a text are shorter, so that a text of few words has several, too.
+    """
     digests: list[int] = []
     seen: Counter[str] = Counter()
-    for line in (text or "").split("\n") if text else ():
-        words = line.split(" ")
-        for start in range(0, len(words), PARAGRAPH_WORDS):
-            paragraph = " ".join(words[start : start + PARAGRAPH_WORDS])
+    for line in text.split("\n") if text else ():
+        words = WORD.findall(line)
+        start = 0
+        while start < len(words) or not start:
+            size = min(PARAGRAPH_WORDS, 1 << min(len(digests) // 2, 3))
+            paragraph = "".join(words[start : start + size])
+            start += size
             seen[paragraph] += 1
             data = f"{seen[paragraph]} {paragraph}".encode("utf-8", "surrogatepass")
             digests.append(int.from_bytes(blake2b(data, digest_size=8).digest(), "little"))

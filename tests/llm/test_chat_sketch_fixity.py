@@ -61,6 +61,18 @@ def test_sketches_recover_all_differences():
         assert Fingerprint(one).likeness(Fingerprint(other)) == len(a & b) / len(a | b)
 
 
+@pytest.mark.parametrize("text", [
+    "By be in the noon and, only then.",  # few words
+    "春眠不覺曉處處聞啼鳥夜來風雨聲花落知多少" * 3,  # no spaces
+    "bbwaXt0" * 40,  # encoded data
+])
+def test_short_texts_and_texts_without_spaces_are_like_their_edits(text):
+    quarter = len(text) // 4
+    edited = text[:-quarter] + "#" * quarter
+    assert Fingerprint(text).likeness(Fingerprint(edited)) >= 0.4
+    assert Fingerprint(text).likeness(Fingerprint("#" * len(text))) == 0
+
+
 def test_versions_in_a_table(spark):
     rows = [(1, "a\nb", "a\nc"), (1, None, ""), (None, "a", None)]
     table = spark.createDataFrame(rows, "doc_id long, old string, new string").selectExpr("*", "'x' as fingerprint")
