@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 import zlib
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from profile_lake.functions import compact
-from profile_lake.functions.compact import FewNodesError, TreeError, node_counters, node_info_strings
+from profile_lake.functions.compact import FewNodesError, TreeError, node_counters, node_info_strings, with_info_changed
 
 # Reasons a line cannot be decoded, in the order the steps run.
 SHORT_LINE = "short_line"
@@ -193,6 +194,19 @@ def decode_counters(payload: Column) -> Column:
     return F.arrow_udf(_counters, COUNTERS_TYPE)(payload)
 
 
+def change_info(payload: Column, change: Callable[[str, bytes], bytes]) -> Column:
+    """The payload with ``change(name, value)`` for every info string of its tree; null for one without a summary."""
+
+    def changed(payloads: pa.Array) -> pa.Array:
+        found = []
+        for raw in payloads.to_pylist():
+            info, _, tree = _summary(raw, frozenset())
+            found.append(None if info is None else zlib.compress(with_info_changed(tree, change)))
+        return pa.array(found, pa.binary())
+
+    return F.arrow_udf(changed, "binary")(payload)
+
+
 def payload_of(clean: Column) -> Column:
     """The payload from the column of :func:`base64_alphabet`, null for a short line."""
     return F.when(clean.isNull(), F.lit(None).cast("binary")).otherwise(base64_groups(clean))

@@ -18,6 +18,8 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 # an unrolled loop so that long literals do not deepen the regex engine's stack.
 SINGLE_QUOTED = r"'[^']*+(?:''[^']*+)*+'"
 DOUBLE_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# Digits, perhaps with a fraction, that touch no letter, digit or underscore.
+NUMBER = r"(?<![\p{L}0-9_])[0-9]++(?:\.[0-9]++)?+(?![\p{L}0-9_])"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,7 +54,7 @@ def fingerprint(statement: Column | str) -> Column:
     """
     s = _col(statement)
     s = F.regexp_replace(s, SINGLE_QUOTED, "?")
-    s = F.regexp_replace(s, r"(?<![\p{L}0-9_])(?<![0-9]\.)[0-9]++(?:\.[0-9]++)?+(?![\p{L}0-9_])", "?")
+    s = F.regexp_replace(s, NUMBER, "?")
     s = F.regexp_replace(s, r"\(\s*+\?(?:\s*+,\s*+\?)*+\s*+\)", "(?)")
     s = F.regexp_replace(s, r"\s+", " ")
     return F.lower(F.trim(s))

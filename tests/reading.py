@@ -40,6 +40,6 @@ def profiles(root, table="profile_lines"):
 def shape(statement):
     """A statement's fingerprint."""
     s = re.sub(r"'(?:[^']|'')*'", "?", statement)
-    s = re.sub(r"(?<![^\W_])(?<![0-9_])(?<![0-9]\.)[0-9]+(?:\.[0-9]+)?(?![\w])", "?", s)
+    s = re.sub(r"(?<![^\W_])(?<![0-9_])[0-9]++(?:\.[0-9]++)?+(?![\w])", "?", s)
     s = re.sub(r"\(\s*\?(?:\s*,\s*\?)*\s*\)", "(?)", s)
     return re.sub(r"[ \t\n\x0b\f\r]+", " ", s).strip(" ").lower()
