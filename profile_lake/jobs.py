@@ -24,7 +24,8 @@ from profile_lake.sinks.tables import (
     create_profile_table,
     flatten_for_text,
 )
-from profile_lake.sources.logs import number_lines, read_log_files, with_row_ids
+from profile_lake.sources.archives import archive_lines
+from profile_lake.sources.logs import number_lines, read_log_files, visible_lines, with_row_ids
 
 log = logging.getLogger(__name__)
 
@@ -185,6 +186,32 @@ def ingest_delimited(
     append_to_table(rows, spark, table)
 
 
+def load_archives(
+    spark: SparkSession,
+    archives: DataFrame,
+    table: str,
+    damage_table: str,
+    clock: Column | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Append the profiles of raw archive files (``file_path``, ``content``) to ``table``, whatever state the files are in.
+
+    Each damaged file gets a row in ``damage_table``: what is wrong with it and
+    how many lines were read. Both tables are created when missing. Hidden
+    files and lines that don't decode are left out. Returns the loaded
+    profiles with their ``line_no``.
+    """
+    create_profile_table(spark, table, location)
+    lines = archive_lines(visible_lines(archives))
+    rows = profile_rows(lines.where("damage is null"), clock, keep=["file_path", "line_no"])
+    rows = rows.where("decode_error is null").drop("value", "decode_error").checkpoint()
+    append_to_table(rows, spark, table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {damage_table} (file_path STRING, damage STRING, lines_read BIGINT) USING parquet")
+    damaged = lines.where("damage is not null").withColumnRenamed("line_no", "lines_read")
+    append_to_table(damaged, spark, damage_table)
+    return rows
+
+
 def new_profiles(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     """Candidate rows whose identity the existing table lacks, one per identity.
 
