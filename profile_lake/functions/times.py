@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # time with 1 to 9 fractional digits.
 PROFILE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?$"
 
+# Microseconds.
+MINUTE = 60_000_000
+DAY = 86_400_000_000
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -73,3 +77,8 @@ def epoch_millis_to_ts(token: Column | str) -> Column:
 def duration_ms(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in fractional milliseconds, null if either is null."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1000.0)
+
+
+def whole_units(micros: Column, unit: int) -> Column:
+    """How many whole units lie between 1970 and a time in microseconds; exact, unlike a quotient rounded down."""
+    return ((micros - F.pmod(micros, F.lit(unit))) / unit).cast("long")

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profile_lake.functions.times import DAY, MINUTE, whole_units
 from profile_lake.operators.profiles import load_profiles
 from profile_lake.operators.sequences import previous_value, running_sum
 
-#: Microseconds.
-MINUTE = 60_000_000
-DAY = 86_400_000_000
-
-
-def whole(micros: Column, unit: int) -> Column:
-    """How many whole units lie between 1970 and a time in microseconds; exact, unlike a quotient rounded down."""
-    return ((micros - F.pmod(micros, F.lit(unit))) / unit).cast("long")
-
 
 def busy_time_charges(profiles: DataFrame) -> DataFrame:
     """Per user and UTC day: the running time of the user's queries, and the part of the busy time charged for them.
@@ -30,7 +22,7 @@ def busy_time_charges(profiles: DataFrame) -> DataFrame:
     """
     start, end = F.unix_micros("start_time_parsed"), F.unix_micros("end_time_parsed")
     runs = profiles.select("user_id", start.alias("start"), end.alias("end")).where("start < end")
-    days = F.sequence(whole(F.col("start"), DAY), whole(F.col("end") - 1, DAY))
+    days = F.sequence(whole_units(F.col("start"), DAY), whole_units(F.col("end") - 1, DAY))
     runs = runs.select("user_id", "start", "end", F.explode(days).alias("day"))
     # Times count from the day's midnight; a start adds a running query, an end takes it away.
     midnight = F.col("day") * DAY
@@ -40,7 +32,7 @@ def busy_time_charges(profiles: DataFrame) -> DataFrame:
     changes = changes.groupBy("user_id", "day", "at").agg(F.sum("change").alias("change")).checkpoint()
 
     # Times at which one query ends and another starts stay, since users' changes refer to them.
-    times = changes.groupBy("day", "at").agg(F.sum("change").alias("change")).withColumn("minute", whole(F.col("at"), MINUTE))
+    times = changes.groupBy("day", "at").agg(F.sum("change").alias("change")).withColumn("minute", whole_units(F.col("at"), MINUTE))
     times = running_sum(times, ["day"], "minute", ["at"], "change", "running")
     times = times.withColumn("state", F.struct("at", "running")).checkpoint()
     times = previous_value(times, ["day"], "minute", ["at"], "state", "before")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profile_lake.functions.text import fingerprint
-from profile_lake.functions.times import duration_ms, utc_date
+from profile_lake.functions.times import MINUTE, duration_ms, utc_date, whole_units
 from profile_lake.operators.profiles import failed, load_profiles
 from profile_lake.operators.quantiles import middle_values
+from profile_lake.operators.sequences import hour_bucket, previous_value, running_sum
 from profile_lake.schema import QUERY_OPTIONS
 
 
@@ -135,54 +136,27 @@ def statement_slowdowns(spark: SparkSession, root: str, min_runs: int = 5) -> Da
 
 
 def concurrency_peaks(profiles: DataFrame) -> DataFrame:
-    """Peak number of queries running at one instant within each UTC minute.
+    """Peak number of queries running at one instant within each UTC minute in which any ran.
 
     Each query runs over ``[start, end)``. Starts add one and ends remove one;
-    events at the same instant are netted first, so a query ending when
-    another starts does not overlap it. An event at a minute's first instant
-    replaces the carried level there. The level inside a minute is the
-    level at the minute's start plus the running sum of its own events. The
-    level at each minute's start comes from one row per minute of the span,
-    so the only global window is over minutes, not queries. Minutes without
-    events but with queries still running get their carried level.
+    changes at the same instant are netted first, so a query ending when
+    another starts does not overlap it. Between two changes the number stays
+    the same, in every minute that this time touches. Running sums are taken
+    within hours, and only the hours' totals are added up.
     """
-    q = profiles.where(
-        F.col("start_time_parsed").isNotNull()
-        & F.col("end_time_parsed").isNotNull()
-        & (F.col("start_time_parsed") < F.col("end_time_parsed"))
+    start, end = F.unix_micros("start_time_parsed"), F.unix_micros("end_time_parsed")
+    runs = profiles.select(start.alias("start"), end.alias("end")).where("start < end")
+    begins = F.struct(F.col("start").alias("at"), F.lit(1).alias("change"))
+    ends = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    times = runs.select(F.inline(F.array(begins, ends))).groupBy("at").agg(F.sum("change").alias("change"))
+    times = times.withColumn("hour", hour_bucket(F.timestamp_micros("at"))).checkpoint()
+    times = running_sum(times, [], "hour", ["at"], "change", "running").withColumn("state", F.struct("at", "running"))
+    spans = previous_value(times, [], "hour", ["at"], "state", "before").where("before.running > 0")
+    minute = F.explode(F.sequence(whole_units(F.col("before.at"), MINUTE), whole_units(F.col("at") - 1, MINUTE)))
+    peaks = spans.select(minute.alias("minute"), F.col("before.running").alias("running")).groupBy("minute").agg(
+        F.max("running").alias("peak")
     )
-    events = (
-        q.select(F.col("start_time_parsed").alias("t"), F.lit(1).alias("d"))
-        .unionByName(q.select(F.col("end_time_parsed").alias("t"), F.lit(-1).alias("d")))
-        .groupBy("t")
-        .agg(F.sum("d").alias("d"))
-        .withColumn("minute", F.date_trunc("minute", "t"))
-    )
-    in_minute = Window.partitionBy("minute").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    per_minute = (
-        events.withColumn("_level", F.sum("d").over(in_minute))
-        .groupBy("minute")
-        .agg(
-            F.sum("d").alias("_net"),
-            F.max("_level").alias("_peak_rel"),
-            F.min("t").alias("_first_t"),
-        )
-    )
-    bounds = per_minute.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    calendar = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute")
-    )
-    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    levels = calendar.join(per_minute, "minute", "left").withColumn(
-        "_start_level", F.coalesce(F.sum("_net").over(before), F.lit(0))
-    )
-    # The carried level holds inside the minute unless an event falls on its
-    # very first instant.
-    carried = F.when(
-        F.col("_first_t").isNull() | (F.col("_first_t") > F.col("minute")), F.col("_start_level")
-    )
-    peak = F.greatest(carried, F.col("_start_level") + F.col("_peak_rel"))
-    return levels.select("minute", peak.cast("long").alias("peak")).where(F.col("peak") > 0)
+    return peaks.select(F.timestamp_micros(F.col("minute") * MINUTE).alias("minute"), F.col("peak").cast("long").alias("peak"))
 
 
 def concurrency_peak_per_minute(spark: SparkSession, root: str) -> DataFrame:
