@@ -85,7 +85,8 @@ def near_words(words: DataFrame) -> DataFrame:
     other = signed.select("shared", F.col("role").alias("near_role"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     in_order = (F.col("role") == SAME) & (F.col("word") < F.col("near"))
     in_order |= (F.col("role") == SHORTER) & (F.col("near_role") == LONGER)
-    met = signed.join(other, "shared").where(in_order & (F.levenshtein("word", "near", 1) == 1))
+    # Spark takes the signatures to be as few as the words, and would gather millions of them to broadcast them.
+    met = signed.join(other.hint("merge"), "shared").where(in_order & (F.levenshtein("word", "near", 1) == 1))
     met = met.select("word", "n", "near", "near_n").distinct()
     back = met.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return met.unionByName(back)
@@ -100,7 +101,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     links = settled(forms.select("word", F.col("form").alias("root")))
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        moved = settled(links.join(further, "root", "left").select("word", "root", "further"))
+        moved = settled(links.join(further.hint("merge"), "root", "left").select("word", "root", "further"))
         if moved.where("further is not null").isEmpty():
             return links
         links = moved.select("word", F.coalesce("further", "root").alias("root"))
@@ -126,7 +127,7 @@ def spelling_variants(
         F.count(F.lit(1)).alias("n_near"),
         F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("form"))).alias("best"),
     )
-    found = words.join(near, "word", "left").withColumn("form_n", -F.col("best.order"))
+    found = words.join(near.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.order"))
     is_form = F.col("form_n") >= times_more * F.col("n")
     found = found.select(
         "word", F.when(is_form, F.col("best.form")).alias("form"), "n",
@@ -134,5 +135,5 @@ def spelling_variants(
     )
     found = written(found, "spelling-forms")
     roots = last_forms(found.where("form is not null"))
-    found = found.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    found = found.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
     return found.select("word", "form", "root", "n", "n_near", "form_n")

@@ -1,7 +1,7 @@
 from collections import Counter
 from itertools import permutations
 
-from profile_lake.llm.spelling import letter_runs, spelling_variants
+from profile_lake.llm.spelling import letter_runs, near_words, spelling_variants
 
 
 def near(a, b):
@@ -55,3 +55,10 @@ def test_letter_runs(make_docs):
 
 def test_no_words(spark):
     assert grouped(spark.createDataFrame([], "word string")) == {}
+
+
+def test_signatures_are_not_broadcast(spark, capsys):
+    words = spark.createDataFrame([("receive", 40), ("receeve", 4)], "word string, n long")
+    near_words(words).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
