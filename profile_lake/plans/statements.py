@@ -18,6 +18,11 @@ from profile_lake.functions.text import (
 from profile_lake.operators.profiles import failed, load_profiles
 from profile_lake.schema import CONNECTED_USER, DELEGATED_USER, QUERY_OPTIONS
 
+#: Similar statements are searched in pairs within groups up to this size; larger ones may be split first.
+LARGE_GROUP = 32
+#: How often groups are split at most.
+SPLITS = 2
+
 
 def _failed_int():
     return F.when(failed(), 1).otherwise(0)
@@ -264,46 +269,90 @@ def shingles(fp: str = "fingerprint"):
     return F.array_distinct(F.when(F.size(words) < 3, F.array(F.col(fp))).otherwise(runs))
 
 
+def _shingle_numbers(fps: DataFrame) -> DataFrame:
+    """``id``, ``fingerprint`` and ``rest``: its shingles as sorted numbers, the corpus' rarest shingles first."""
+    shapes = fps.select("fingerprint").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    tokens = shapes.select("id", F.explode(shingles()).alias("token"))
+    counted = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).orderBy("df", "token")
+    numbers = counted.select("token", F.monotonically_increasing_id().alias("number")).checkpoint()
+    sets = tokens.join(numbers, "token").groupBy("id").agg(F.sort_array(F.collect_list("number")).alias("rest"))
+    return shapes.join(sets, "id").select("id", "fingerprint", "rest")
+
+
+def _with_next_shared(groups: DataFrame, num: int, den: int) -> DataFrame:
+    """Deal members of ``groups`` out by each shingle that can be the next one they share with a similar set.
+
+    A set of ``n`` shingles shares ``threshold * n`` of them with any similar
+    set, so only so many can be passed over. One that needs no further shared
+    shingle is also dealt to those like it (number -1).
+    """
+    needed = F.floor((F.col("n") * num + den - 1) / den) - F.col("shared")
+    spare = (F.size("rest") - needed + 1).cast("int")
+    following = F.slice("rest", 1, F.greatest(F.least(spare, F.size("rest")), F.lit(0)))
+    following = F.when(needed <= 0, F.array_append(following, F.lit(-1).cast("long"))).otherwise(following)
+    dealt = groups.select("*", F.posexplode(following).alias("at", "number"))
+    ends = F.col("number") < 0
+    return dealt.select(
+        F.xxhash64("key", "number").alias("key"), F.col("key").alias("parent"), "id", "n",
+        F.when(ends, F.col("shared")).otherwise(F.col("shared") + 1).alias("shared"),
+        F.when(ends, F.array().cast("array<long>")).otherwise(F.expr("slice(rest, at + 2, size(rest))")).alias("rest"),
+    )
+
+
+def _narrowed(groups: DataFrame, num: int, den: int) -> DataFrame:
+    """``groups`` in which those that have far fewer pairs if split by the next shared shingle are split."""
+    large = groups.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > LARGE_GROUP)
+    large = groups.join(large, "key")
+    parts = _with_next_shared(large, num, den).groupBy("parent", "key").agg(F.count(F.lit(1)).alias("part"))
+    pairs = parts.groupBy("parent").agg(F.sum(F.col("part") * F.col("part")).alias("pairs"))
+    members = large.groupBy("key").agg(F.first("members").alias("members"))
+    split = members.join(pairs, members["key"] == pairs["parent"]).where(
+        F.col("pairs") * 2 < F.col("members") * F.col("members")
+    ).select("key", F.lit(True).alias("split")).checkpoint()
+    marked = groups.join(split, "key", "left")
+    whole = marked.where("split is null").drop("split")
+    return whole.unionByName(_with_next_shared(marked.where("split").drop("split"), num, den).drop("parent"))
+
+
 def similar_pairs(fps: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of fingerprints whose shingle sets have Jaccard similarity >= ``threshold``.
 
     Exact prefix filtering: shingles are ordered rarest first, and two sets
     with similarity at least ``threshold`` must share a shingle among the
-    first ``|s| - ceil(threshold * |s|) + 1`` of each. Only fingerprints
-    sharing such a rare prefix shingle, and with sizes within the
-    threshold's ratio, become candidates; every candidate is verified
-    exactly, so no pair is missed and none is reported wrongly.
+    first ``|s| - ceil(threshold * |s|) + 1`` of each. Sets that share one
+    form a group. Where that is large, it is split by the shingle that
+    members share next, and again by the one after that, so statements made
+    of the same few words are still told apart. Within a group each pair is
+    compared where it meets, so only similar pairs are ever stored: no pair is
+    missed and none is reported wrongly.
     """
-    sets = fps.select("fingerprint", shingles().alias("sh")).withColumn("n", F.size("sh").cast("long"))
-    freq = sets.select(F.explode("sh").alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("df")
-    )
     num, den = Fraction(str(threshold)).as_integer_ratio()
-    prefix_len = F.col("n") - F.floor((F.col("n") * num + den - 1) / den) + 1
-    ranked = (
-        sets.select("fingerprint", "n", F.explode("sh").alias("token"))
-        .join(freq, "token")
-        .groupBy("fingerprint", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("ordered"))
+    sets = _shingle_numbers(fps).checkpoint()
+    start = sets.select(
+        F.lit(0).cast("long").alias("key"), "id", F.size("rest").cast("long").alias("n"),
+        F.lit(0).cast("long").alias("shared"), "rest",
     )
-    prefixes = ranked.select(
-        "fingerprint", "n",
-        F.explode(F.slice("ordered", 1, prefix_len.cast("int"))).alias("p"),
-    ).select("fingerprint", "n", F.col("p.token").alias("token"))
-    a = prefixes.alias("a")
-    b = prefixes.alias("b")
-    candidates = a.join(
-        b,
-        (F.col("a.token") == F.col("b.token"))
-        & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-        & (F.col("a.n") * den >= F.col("b.n") * num)
-        & (F.col("b.n") * den >= F.col("a.n") * num),
-    ).select(F.col("a.fingerprint").alias("fp_a"), F.col("b.fingerprint").alias("fp_b")).distinct()
-    sa = sets.select(F.col("fingerprint").alias("fp_a"), F.col("sh").alias("sa"))
-    sb = sets.select(F.col("fingerprint").alias("fp_b"), F.col("sh").alias("sb"))
+    groups = _with_next_shared(start, num, den).drop("parent")
+    for _ in range(SPLITS):
+        groups = _narrowed(groups, num, den)
+    other = groups.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "shared", "rest")])
+
+    def reaches(further):
+        """Whether two sets are similar that share so many shingles after those of their group."""
+        return (F.col("shared") + further) * (num + den) >= (F.col("n") + F.col("n_b")) * num
+
+    alike = F.when(
+        reaches(F.least(F.size("rest"), F.size("rest_b"))), reaches(F.size(F.array_intersect("rest", "rest_b")))
+    )
+    met = groups.join(other.hint("merge"), "key").where((F.col("id") < F.col("id_b")) & alike)
+    met = met.select("id", "id_b").distinct()
+    one = sets.select("id", F.col("fingerprint").alias("one"), F.col("rest").alias("sa"))
+    two = sets.select(F.col("id").alias("id_b"), F.col("fingerprint").alias("two"), F.col("rest").alias("sb"))
     shared, either = F.size(F.array_intersect("sa", "sb")), F.size(F.array_union("sa", "sb"))
-    verified = candidates.join(sa, "fp_a").join(sb, "fp_b").where(shared * den >= either * num)
-    return verified.select("fp_a", "fp_b", (shared / either).alias("jaccard"))
+    verified = met.join(one, "id").join(two, "id_b").where(shared * den >= either * num)
+    return verified.select(
+        F.least("one", "two").alias("fp_a"), F.greatest("one", "two").alias("fp_b"), (shared / either).alias("jaccard")
+    )
 
 
 def near_duplicate_statements(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
