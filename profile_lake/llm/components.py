@@ -8,20 +8,6 @@ from pyspark.sql import functions as F
 from profile_lake.llm.storage import written
 
 
-def near_roots(links: DataFrame) -> DataFrame:
-    """For linked nodes, the least neighbour of their least neighbour: in a star its centre, else some node they reach.
-
-    Columns are those of :func:`connected_components`, at a small part of the
-    cost. Nodes with the same root are connected; others may be.
-    """
-    both = links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("a").alias("root"))
-    )
-    least = written(both.groupBy("node").agg(F.min("root").alias("root")).where("root < node"), "least-neighbours")
-    further = least.select(F.col("node").alias("root"), F.col("root").alias("least"))
-    return least.join(further, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """The least node that each linked node reaches.
 

@@ -3,18 +3,23 @@
 Every n-gram has a 62-bit code, and codes have one order for the whole corpus:
 first those of ordinary n-grams, by value, then those of the most common
 n-grams, the rarest of them first. A document's set is the sorted list of its
-codes. Two sets that overlap enough must share one of their first codes
-(`prefix_size`), so only sets that meet there are compared. As common passages
-come last, they rarely bring documents together. Where in both sets a shared
-code stands tells how much can follow it: of two similar sets, the smaller one
-has the first code that they share near its start (`early`). Documents that
-merely quote the same passage are told apart by that, without a comparison.
-
-Sets that share a first code aren't all paired. In each round a few of them,
+codes. Only sets that share a key are compared (`meeting_keys`). Most keys stand
+for two ordinary codes that follow each other in the sorted list. Of two similar
+sets, few codes are in one only, so some neighbours in the one are neighbours
+in the other too. Unrelated texts share n-grams by chance, the more the larger
+the corpus is, but hardly ever two that are neighbours in both sets.
+
+Sets that consist mainly of common n-grams may share no such neighbours. They
+have their first codes as keys too. Where in both sets a shared code stands
+tells how much can follow it: of two similar sets, the smaller one has the first
+code that they share near its start (`early`). Documents that merely quote the
+same passage are told apart by that, without a comparison.
+
+Sets that share a key aren't all paired. In each round a few of them,
 the hubs, are compared with the others; what turns out to be connected needs no
 further comparison, and a hub has met everyone and leaves. Only sets that have the
-code early are hubs, and each round takes more of them. Of small groups, all
-that is still unconnected is then paired. Rounds go on until nothing that shares a code is unconnected and
+key early are hubs, and each round takes more of them. Of small groups, all
+that is still unconnected is then paired. Rounds go on until nothing that shares a key is unconnected and
 uncompared, so no link between components is lost, and a group of near copies
 costs as much as its size.
 
@@ -26,8 +31,7 @@ overlap that is needed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from itertools import groupby, islice
 
@@ -37,9 +41,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profile_lake.llm.batches import free_kept, row_mapper, rows
-from profile_lake.llm.components import connected_components, near_roots
+from profile_lake.llm.components import connected_components
 from profile_lake.llm.storage import written
-from profile_lake.llm.words import distinct, ngram_hashes, word_hashes
+from profile_lake.llm.words import distinct, mix, ngram_hashes, word_hashes
 from profile_lake.sources.tables import read_table
 
 #: Codes of common n-grams start here, in order of their frequency.
@@ -48,8 +52,8 @@ COMMON_CODE = 1 << 62
 COUNT_AT_ONCE = 2_000_000
 #: Sets in a prefix tree at a time.
 TREE_SIZE = 256
-#: Sets that share a code are all paired once they are no more than this many for each hub that a round takes.
-SMALL_GROUP = 8
+#: Sets that share a key are all paired once they are no more than this many for each hub that a round takes.
+SMALL_GROUP = 2
 
 
 class CodeOrder:
@@ -89,25 +93,40 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
+def meeting_keys(codes: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set of codes: two sets that are similar enough have one in common.
+
+    Codes stand for themselves, in order and before the others; negative keys
+    stand for an ordinary code and the one that follows it. A code that only one
+    set has parts it from both its neighbours there, and two neighbours in the
+    other set. At most ``parted`` of a set's neighbours are parted that way, so
+    one more is enough. If that may be all that start with an ordinary code, the
+    first codes are needed as well.
+    """
+    size, ordinary = len(codes), int(np.searchsorted(codes, COMMON_CODE))
+    parted = (100 - percent) * size * max(2 * percent, 100) // (100 * percent)
+    count = min(ordinary, parted + 1)
+    after = np.append(codes, -1)[1 : count + 1].astype(np.uint64)
+    pairs = mix(mix(codes[:count].astype(np.uint64)) + after) | np.uint64(1 << 63)
+    first = codes[: prefix_size(size, percent) if ordinary <= parted else 0]
+    return np.concatenate([first, pairs.view(np.int64)])
+
+
 def enough(shared: int, sizes: int, percent: int) -> bool:
     """Whether two sets that have ``sizes`` codes together and ``shared`` in common reach the similarity."""
     return (100 + percent) * shared >= percent * sizes
 
 
-#: The first codes of a set, all of them or some, and how many it has.
-KnownSet = tuple[np.ndarray, int]
-
-
-def tree_matches(query: KnownSet, sets: list[KnownSet], percent: int) -> Iterator[int]:
-    """Indices of the ``sets`` that are similar to ``query``, or may be where not all codes of both are known.
+def tree_matches(query: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[int]:
+    """Indices of the ``sets`` that are similar to ``query``.
 
     Sorted sets are a prefix tree: a node is a run of sets with the same first
     codes. Each entry on the stack is a node with what its path shares with the
     query; the codes that all its sets have next are counted once.
     """
-    wanted, size = query
-    # What lies beyond the query's last known code can't be compared.
-    known = [codes[: np.searchsorted(codes, wanted[-1], "right")] for codes, _ in sets]
+    size = len(query)
+    # Codes beyond the query's last one aren't shared.
+    known = [codes[: np.searchsorted(codes, query[-1], "right")] for codes in sets]
     order = sorted(range(len(sets)), key=lambda i: known[i].tolist())
     stack = [(0, len(order), 0, 0)]
     while stack:
@@ -118,18 +137,14 @@ def tree_matches(query: KnownSet, sets: list[KnownSet], percent: int) -> Iterato
         until = depth + int(differ[0]) if len(differ) else shortest
         if until > depth:
             step = low[depth:until]
-            shared += int(np.count_nonzero(wanted[np.searchsorted(wanted, step)] == step))
-        passed = int(np.searchsorted(wanted, low[until - 1], "right")) if until else 0
-        sizes = [sets[i][1] for i in order[first:end]]
+            shared += int(np.count_nonzero(query[np.searchsorted(query, step)] == step))
+        passed = int(np.searchsorted(query, low[until - 1], "right")) if until else 0
+        sizes = [len(sets[i]) for i in order[first:end]]
         most_of_sets, most_of_query = shared + max(sizes) - until, shared + size - passed
         if not (enough(most_of_sets, max(sizes) + size, percent) and enough(most_of_query, min(sizes) + size, percent)):
             continue
         while first < end and len(known[order[first]]) == until:
-            codes, other = sets[order[first]]
-            complete = len(wanted) == size and len(codes) == other
-            # Codes that aren't known may be shared; where all are known, none is left.
-            most = shared if complete else min(shared + other - until, most_of_query)
-            if enough(most, other + size, percent):
+            if enough(shared, len(sets[order[first]]) + size, percent):
                 yield order[first]
             first += 1
         while first < end:
@@ -173,44 +188,42 @@ def common_order(texts: DataFrame, width: int, most: int) -> CodeOrder:
     return CodeOrder(top.toArrow()["code"].to_numpy()[::-1])
 
 
-def _signatures(order: CodeOrder, width: int, percent: int):
+def _sizes(order: CodeOrder, width: int):
     def step(found: Iterator[tuple]) -> Iterator[tuple]:
-        seen: set[int | None] = {None}
         for doc_id, row_key, text in found:
             codes = order.set_of(text, width)
-            of = set_id(codes)
-            # Copies within a partition meet others only once.
-            first = None if of in seen else codes[: prefix_size(len(codes), percent)]
-            seen.add(of)
-            yield doc_id, row_key, len(codes), of, first
-
-    fields = [(name, pa.int64()) for name in ("doc_id", "row_key", "size", "set")]
-    return row_mapper(step, pa.schema([*fields, ("first_codes", pa.list_(pa.int64()))]))
+            yield doc_id, row_key, len(codes), set_id(codes)
 
+    return row_mapper(step, pa.schema([(name, pa.int64()) for name in ("doc_id", "row_key", "size", "set")]))
 
-def _first_codes(columns: tuple) -> KnownSet:
-    size, codes = columns
-    return np.array(codes, np.int64), size
 
+def _keys(order: CodeOrder, width: int, percent: int):
+    def step(found: Iterator[tuple]) -> Iterator[tuple]:
+        seen: set[int | None] = {None}
+        for (text,) in found:
+            codes = order.set_of(text, width)
+            of = set_id(codes)
+            # Copies within a partition meet others only once.
+            if of not in seen:
+                seen.add(of)
+                yield of, len(codes), meeting_keys(codes, percent)
 
-def _all_codes(order: CodeOrder, width: int, columns: tuple) -> KnownSet:
-    codes = order.set_of(columns[0], width)
-    return codes, len(codes)
+    return row_mapper(step, pa.schema([("set", pa.int64()), ("size", pa.int64()), ("keys", pa.list_(pa.int64()))]), 256)
 
 
-def _links(known: Callable[[tuple], KnownSet], percent: int):
+def _links(order: CodeOrder, width: int, percent: int):
     def step(found: Iterator[tuple]) -> Iterator[tuple]:
         for (hub, _), group in groupby(found, key=lambda row: row[:2]):
-            query = known(next(group)[4:])
+            query = order.set_of(next(group)[4], width)
             while part := list(islice(group, TREE_SIZE)):
-                for i in tree_matches(query, [known(row[4:]) for row in part], percent):
+                for i in tree_matches(query, [order.set_of(row[4], width) for row in part], percent):
                     yield hub, part[i][3]
 
     return row_mapper(step, pa.schema([("hub", pa.int64()), ("set", pa.int64())]))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, known: Callable[[tuple], KnownSet], percent: int) -> DataFrame:
-    """Those ``pairs`` (hub, set) that are similar by what ``known`` reads from the columns of ``sets``.
+def _compare(pairs: DataFrame, texts: DataFrame, order: CodeOrder, width: int, percent: int) -> DataFrame:
+    """Those ``pairs`` (hub, set) whose ``texts`` (set, text) are similar.
 
     A hub with many sets meets them in several cells.
     """
@@ -218,9 +231,31 @@ def _compare(pairs: DataFrame, sets: DataFrame, known: Callable[[tuple], KnownSe
     pairs = pairs.join(cells, "hub").select("hub", F.pmod(F.xxhash64("set"), "cells").alias("cell"), "set")
     hubs = pairs.select("hub", "cell").distinct().select("hub", "cell", F.lit(0).alias("role"), F.col("hub").alias("set"))
     sides = hubs.unionByName(pairs.select("hub", "cell", F.lit(1).alias("role"), "set"))
-    sides = sides.join(sets, "set").select("hub", "cell", "role", "set", *[c for c in sets.columns if c != "set"])
+    sides = sides.join(texts, "set").select("hub", "cell", "role", "set", "text")
     sorted_sides = sides.repartition("hub", "cell").sortWithinPartitions("hub", "cell", "role", "set")
-    return sorted_sides.mapInArrow(_links(known, percent), "hub long, set long")
+    return sorted_sides.mapInArrow(_links(order, width, percent), "hub long, set long")
+
+
+def _meeting_sets(docs: DataFrame, order: CodeOrder, width: int, percent: int) -> DataFrame:
+    """Sets by the keys that they share with others: code (the key), set, size and ``rest``, the codes from there on.
+
+    Of keys that the same sets share, one stays.
+    """
+    keys = docs.select("text").mapInArrow(_keys(order, width, percent), "set long, size long, keys array<long>")
+    keys = keys.select("set", "size", F.posexplode("keys").alias("at", "code"))
+    # Neighbours may follow shared codes, so the whole sets may be shared.
+    rest = F.when(F.col("code") < 0, F.col("size")).otherwise(F.col("size") - F.col("at"))
+    packed = F.shiftleft("size", 32).bitwiseOR(rest)  # one number takes less room in the largest shuffle
+    keys = keys.select("code", "set", packed.alias("packed")).repartition("code")  # once, for counting and for joining
+    size, rest = F.shiftright("packed", 32), F.col("packed").bitwiseAND(F.lit((1 << 32) - 1))
+    early = F.max(_reach(rest, 2 * size, percent)).alias("any_early")
+    shared = keys.groupBy("code").agg(F.min("set").alias("least"), F.max("set").alias("most"), early)
+    shared = shared.where("least < most and any_early")
+    met = written(keys.join(shared.select("code").hint("merge"), "code").distinct(), "jaccard-meetings")
+    groups = met.groupBy("code").agg(F.bit_xor(F.xxhash64("set", "packed")).alias("group"), F.count(F.lit(1)).alias("members"))
+    groups = groups.groupBy("group", "members").agg(F.min("code").alias("code"))
+    met = met.join(groups.select("code"), "code").select("code", "set", size.alias("size"), rest.alias("rest"))
+    return written(met, "jaccard-groups")
 
 
 def _unconnected(met: DataFrame, roots: DataFrame) -> DataFrame:
@@ -262,7 +297,7 @@ def _hubs(met: DataFrame, small: int, slots: int) -> DataFrame:
 
 
 def similar_groups(
-    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 20, more_hubs: int = 32
+    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 20, more_hubs: int = 8
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id long, text string), the group of similar documents that it is in.
 
@@ -276,40 +311,31 @@ def similar_groups(
     are linked like others, but never name a group; component_id is null where
     a whole group has none. Repeated rows are returned as often as they occur.
     Columns other than doc_id and text are ignored. Each round takes up to
-    ``more_hubs`` times as many hubs of a code as the one before.
+    ``more_hubs`` times as many hubs of a key as the one before.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     texts = docs.select("text")
     order = common_order(texts, width, common)
-    signatures = "doc_id long, row_key long, size long, set long, first_codes array<long>"
-    sized = written(docs.mapInArrow(_signatures(order, width, percent), signatures), "jaccard-signatures")
-    first = sized.select(F.posexplode("first_codes").alias("at", "code"), "set", "size")
-    first = first.select("code", "set", "size", (F.col("size") - F.col("at")).alias("rest"))
-    first = first.repartition("code")  # once, for counting and for joining
-    repeated = first.groupBy("code").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("code")
-    met = written(first.join(repeated.hint("merge"), "code").distinct(), "jaccard-meetings")
+    sized = written(docs.mapInArrow(_sizes(order, width), "doc_id long, row_key long, size long, set long"), "jaccard-sizes")
+    met = _meeting_sets(docs, order, width, percent)
     met = met.withColumn("early", _reach(F.col("rest"), 2 * F.col("size"), percent))
 
     # One row of docs holds the text of each set that is still in question.
-    holders = sized.join(met.select("set").distinct(), "set").groupBy("set", "size").agg(
-        F.min("row_key").alias("row_key"), F.first("first_codes", ignorenulls=True).alias("first_codes")
-    )
+    holders = sized.join(met.select("set").distinct(), "set").groupBy("set").agg(F.min("row_key").alias("row_key"))
     held = docs.select("row_key", "text").join(holders, "row_key").dropDuplicates(["row_key"])
-    held = written(held.select("set", "size", "first_codes", "text"), "jaccard-texts")
+    held = written(held.select("set", "text"), "jaccard-texts")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        # Most pairs can be told apart by their first codes; the others' texts decide.
-        maybe = written(_compare(pairs, held.drop("text"), _first_codes, percent), "jaccard-candidates")
-        found = _compare(maybe, held.select("set", "text"), partial(_all_codes, order, width), percent)
+        found = _compare(pairs, held, order, width, percent)
         return written(found.select(F.col("hub").alias("a"), F.col("set").alias("b")), "jaccard-links")
 
-    # At first each set meets one hub only, the least of those that its codes lead to: that connects most copies.
+    # At first each set meets one hub only, the least of those that its keys lead to: that connects most copies.
     alone = met.withColumns({"root": F.col("set"), "members": F.lit(2)})
     links = compared(_meetings(alone, _hubs(alone, 1, 1), percent).groupBy("set").agg(F.min("hub").alias("hub")))
     small, slots = 1, 1
     while True:
-        # Who is known to be connected only saves comparisons here; the end needs whole components.
-        met = _unconnected(met, near_roots(links))
+        roots = connected_components(links)
+        met = _unconnected(met, roots)
         if met.isEmpty():
             break
         hubs = _hubs(met, small, slots)
@@ -319,8 +345,7 @@ def similar_groups(
         slots *= more_hubs
         small = SMALL_GROUP * slots
 
-    roots = connected_components(links)
-    sized = sized.drop("first_codes").join(roots.withColumnRenamed("node", "set"), "set", "left")
+    sized = sized.join(roots.withColumnRenamed("node", "set"), "set", "left")
     sized = sized.withColumn("set", F.coalesce("root", "set"))
     least = sized.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))
     return sized.join(least, "set", "left").select(

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from profile_lake.llm.jaccard_join import similar_groups, tree_matches, without_near_copies
+from profile_lake.llm.jaccard_join import COMMON_CODE, meeting_keys, similar_groups, tree_matches, without_near_copies
 from profile_lake.llm.words import WORDS
 
 
@@ -55,12 +55,32 @@ def test_whole_sets_match_only_if_similar():
     rng = random.Random(3)
     sets = [{1, 2, 3, 4, 5, 50}, {1, 2, 3, 4, 5, 100}]
     sets += [set(range(12)) - set(rng.sample(range(12), 2)) | set(rng.sample(range(12, 99), 2)) for _ in range(60)]
-    known = [(np.array(sorted(codes)), len(codes)) for codes in sets]
+    known = [np.array(sorted(codes)) for codes in sets]
     for codes, query in zip(sets, known):
         similar = [i for i, other in enumerate(sets) if 100 * len(codes & other) >= 80 * len(codes | other)]
         assert sorted(tree_matches(query, known, 80)) == similar
 
 
+def test_similar_sets_share_a_key():
+    rng = random.Random(4)
+    for percent in (30, 50, 80, 95):
+        for _ in range(3000):
+            # Made-up codes, of which the last ones may be common; one set loses some and gains others.
+            size, limit = rng.randrange(1, 60), rng.choice((0, 500, 900, 1000))
+            codes = rng.sample(range(1000), 2 * size)
+            lost = rng.randrange(size)
+            sets = set(codes[:size]), set(codes[lost : size + rng.randrange(1 + size // 4)])
+            if 100 * len(sets[0] & sets[1]) >= percent * len(sets[0] | sets[1]):
+                one, other = (np.array(sorted(c if c < limit else COMMON_CODE + c for c in codes)) for codes in sets)
+                assert np.isin(meeting_keys(one, percent), meeting_keys(other, percent)).any()
+
+
+def test_sets_that_share_scattered_codes_share_no_key():
+    one, other = np.arange(0, 3000, 3), np.sort(np.append(np.arange(0, 3000, 30), np.arange(1, 3000, 3)))
+    assert len(np.intersect1d(one, other)) == 100
+    assert not np.isin(meeting_keys(one, 80), meeting_keys(other, 80)).any()
+
+
 def test_common_passages_behind_a_shared_header_are_told_apart(make_docs):
     # Made-up texts: pairs with the same header before different passages, which other texts quote more or less often.
     rng = random.Random(9)
