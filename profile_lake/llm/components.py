@@ -19,8 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = written(edges.where("node != root").distinct(), "edges")
-    seen = None
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("least"))
         large = (
@@ -32,9 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "node")
         hung = small.where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         edges = written(least.select("node", F.col("least").alias("root")).unionByName(hung).distinct(), "edges")
-        now = edges.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))
-        ).first()
-        if now == seen:
-            return edges
-        seen = now
+    return edges
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root, which has none itself."""
+    ends = edges.select(F.col("node").alias("end"), F.lit(1).alias("roots"))
+    ends = ends.unionByName(edges.select(F.col("root").alias("end"), F.lit(0).alias("roots")))
+    ends = ends.groupBy("end").agg(F.sum("roots").alias("roots"), F.min("roots").alias("least"))
+    return ends.where("roots > 1 or roots > least").count() == 0

@@ -23,6 +23,10 @@ that is still unconnected is then paired. Rounds go on until nothing that shares
 uncompared, so no link between components is lost, and a group of near copies
 costs as much as its size.
 
+Each set has a sketch of a few hundred bits. Two sets differ in at least as many
+codes as their sketches do in bits, so most pairs that aren't similar are left
+out before any text is read for them.
+
 A hub is compared with many sets at once: they form a prefix tree, which is
 walked once per hub. Sets with the same first codes share the counting of their
 overlap, and a branch ends as soon as the codes that remain can't reach the
@@ -54,6 +58,10 @@ COUNT_AT_ONCE = 2_000_000
 TREE_SIZE = 256
 #: Sets that share a key are all paired once they are no more than this many for each hub that a round takes.
 SMALL_GROUP = 2
+#: 64-bit numbers in the sketch of a set.
+SKETCH_SIZE = 8
+#: What is known of each document's set.
+SIZED = "doc_id long, row_key long, size long, set long, sketch array<long>"
 
 
 class CodeOrder:
@@ -88,6 +96,13 @@ def set_id(codes: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(codes.tobytes(), digest_size=8).digest(), "big", signed=True) if len(codes) else None
 
 
+def sketch(codes: np.ndarray) -> list[int]:
+    """Bits that tell whether an odd number of codes falls on them: two sets differ in as many codes as bits, or more."""
+    at = (mix(codes.astype(np.uint64)) % np.uint64(64 * SKETCH_SIZE)).astype(np.int64)
+    odd = np.bincount(at, minlength=64 * SKETCH_SIZE) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def prefix_size(size: int, percent: int) -> int:
     """How many first codes of a set to look at: any set similar enough shares one of them."""
     return size - -(-size * percent // 100) + 1
@@ -192,9 +207,10 @@ def _sizes(order: CodeOrder, width: int):
     def step(found: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, row_key, text in found:
             codes = order.set_of(text, width)
-            yield doc_id, row_key, len(codes), set_id(codes)
+            yield doc_id, row_key, len(codes), set_id(codes), sketch(codes)
 
-    return row_mapper(step, pa.schema([(name, pa.int64()) for name in ("doc_id", "row_key", "size", "set")]))
+    numbers = [(name, pa.int64()) for name in ("doc_id", "row_key", "size", "set")]
+    return row_mapper(step, pa.schema([*numbers, ("sketch", pa.list_(pa.int64()))]))
 
 
 def _keys(order: CodeOrder, width: int, percent: int):
@@ -236,8 +252,8 @@ def _compare(pairs: DataFrame, texts: DataFrame, order: CodeOrder, width: int, p
     return sorted_sides.mapInArrow(_links(order, width, percent), "hub long, set long")
 
 
-def _meeting_sets(docs: DataFrame, order: CodeOrder, width: int, percent: int) -> DataFrame:
-    """Sets by the keys that they share with others: code (the key), set, size and ``rest``, the codes from there on.
+def _meeting_sets(docs: DataFrame, sized: DataFrame, order: CodeOrder, width: int, percent: int) -> DataFrame:
+    """Sets by the keys that they share with others: code (the key), set, size, ``rest`` (the codes from there on), sketch.
 
     Of keys that the same sets share, one stays.
     """
@@ -255,13 +271,13 @@ def _meeting_sets(docs: DataFrame, order: CodeOrder, width: int, percent: int) -
     groups = met.groupBy("code").agg(F.bit_xor(F.xxhash64("set", "packed")).alias("group"), F.count(F.lit(1)).alias("members"))
     groups = groups.groupBy("group", "members").agg(F.min("code").alias("code"))
     met = met.join(groups.select("code"), "code").select("code", "set", size.alias("size"), rest.alias("rest"))
-    return written(met, "jaccard-groups")
+    return written(met.join(sized.select("set", "sketch").dropDuplicates(["set"]), "set"), "jaccard-groups")
 
 
 def _unconnected(met: DataFrame, roots: DataFrame) -> DataFrame:
     """Sets that share a code with one of another component, with their roots and how many share the code."""
     named = met.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
-        "code", "set", "size", "rest", "early", F.coalesce("root", "set").alias("root")
+        "code", "set", "size", "rest", "sketch", "early", F.coalesce("root", "set").alias("root")
     )
     still = named.groupBy("code").agg(
         F.min("root").alias("least"),
@@ -278,13 +294,20 @@ def _reach(rest: Column, sizes: Column, percent: int) -> Column:
     return (100 + percent) * rest >= percent * sizes
 
 
+def _close(sizes: Column, percent: int) -> Column:
+    """Whether the sketches of a member and a hub differ in no more bits than similar sets can differ in codes."""
+    differ = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("hub_sketch")[i])) for i in range(SKETCH_SIZE))
+    return (100 + percent) * differ <= (100 - percent) * sizes
+
+
 def _meetings(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     """Pairs of a member and a hub that aren't connected yet and can be similar if no code before is shared.
 
     Any two similar sets pass at the first code that they share.
     """
-    hubs = hubs.select("code", *[F.col(c).alias(f"hub_{c}") for c in ("set", "root", "size", "rest")])
-    near = _reach(F.least("rest", "hub_rest"), F.col("size") + F.col("hub_size"), percent)
+    hubs = hubs.select("code", *[F.col(c).alias(f"hub_{c}") for c in ("set", "root", "size", "rest", "sketch")])
+    sizes = F.col("size") + F.col("hub_size")
+    near = _reach(F.least("rest", "hub_rest"), sizes, percent) & _close(sizes, percent)
     met = members.join(hubs, "code").where((F.col("root") != F.col("hub_root")) & near)
     return met.select(F.least("hub_set", "set").alias("hub"), F.greatest("hub_set", "set").alias("set")).distinct()
 
@@ -293,11 +316,11 @@ def _hubs(met: DataFrame, small: int, slots: int) -> DataFrame:
     """Of a code with up to ``small`` members every early set, of others the least early set in each of the ``slots``."""
     slot = F.when(F.col("members") <= small, F.col("set")).otherwise(F.pmod(F.xxhash64("set"), F.lit(slots)))
     hubs = met.where("early").groupBy("code", slot.alias("slot"))
-    return hubs.agg(F.min(F.struct("set", "root", "size", "rest")).alias("hub")).select("code", "hub.*")
+    return hubs.agg(F.min(F.struct("set", "root", "size", "rest", "sketch")).alias("hub")).select("code", "hub.*")
 
 
 def similar_groups(
-    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 20, more_hubs: int = 8
+    docs: DataFrame, percent: int = 80, width: int = 5, common: int = 1 << 20, more_hubs: int = 64
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id long, text string), the group of similar documents that it is in.
 
@@ -316,8 +339,8 @@ def similar_groups(
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     texts = docs.select("text")
     order = common_order(texts, width, common)
-    sized = written(docs.mapInArrow(_sizes(order, width), "doc_id long, row_key long, size long, set long"), "jaccard-sizes")
-    met = _meeting_sets(docs, order, width, percent)
+    sized = written(docs.mapInArrow(_sizes(order, width), SIZED), "jaccard-sizes")
+    met = _meeting_sets(docs, sized, order, width, percent)
     met = met.withColumn("early", _reach(F.col("rest"), 2 * F.col("size"), percent))
 
     # One row of docs holds the text of each set that is still in question.
@@ -329,17 +352,23 @@ def similar_groups(
         found = _compare(pairs, held, order, width, percent)
         return written(found.select(F.col("hub").alias("a"), F.col("set").alias("b")), "jaccard-links")
 
-    # At first each set meets one hub only, the least of those that its keys lead to: that connects most copies.
-    alone = met.withColumns({"root": F.col("set"), "members": F.lit(2)})
-    links = compared(_meetings(alone, _hubs(alone, 1, 1), percent).groupBy("set").agg(F.min("hub").alias("hub")))
-    small, slots = 1, 1
+    # At first each set is compared with one hub only, the least that its keys lead to and its sketch is close to:
+    # that connects most copies.
+    slots, small = more_hubs, SMALL_GROUP * more_hubs
+    members = met.groupBy("code").agg(F.count(F.lit(1)).alias("members"))
+    alone = met.join(members, "code").withColumn("root", F.col("set"))
+    first = _meetings(alone, _hubs(alone, small, slots), percent).groupBy("set").agg(F.min("hub").alias("hub"))
+    roots = connected_components(compared(first))
     while True:
-        roots = connected_components(links)
         met = _unconnected(met, roots)
-        if met.isEmpty():
+        largest = met.agg(F.max("members")).first()[0]
+        if largest is None:
             break
         hubs = _hubs(met, small, slots)
-        links = links.unionByName(compared(_meetings(met, hubs, percent)))
+        links = compared(_meetings(met, hubs, percent))
+        roots = connected_components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        if largest <= small:
+            break
         met = met.where(F.col("members") > small).drop("root", "members")
         met = met.join(hubs.select("code", "set"), ["code", "set"], "left_anti")
         slots *= more_hubs

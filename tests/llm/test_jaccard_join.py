@@ -2,7 +2,14 @@ import random
 
 import numpy as np
 
-from profile_lake.llm.jaccard_join import COMMON_CODE, meeting_keys, similar_groups, tree_matches, without_near_copies
+from profile_lake.llm.jaccard_join import (
+    COMMON_CODE,
+    meeting_keys,
+    similar_groups,
+    sketch,
+    tree_matches,
+    without_near_copies,
+)
 from profile_lake.llm.words import WORDS
 
 
@@ -97,6 +104,36 @@ def test_common_passages_behind_a_shared_header_are_told_apart(make_docs):
     assert sorted(map(tuple, got), key=str) == brute_groups(rows)
 
 
+def test_sketches_differ_in_no_more_bits_than_codes():
+    rng = random.Random(6)
+    for size in (10, 40, 900):
+        for changed in (0, 1, 7, 300):
+            codes = rng.sample(range(1 << 62), size + changed)
+            one, other = (np.array(sorted(part), np.int64) for part in (codes[:size], codes[changed:]))
+            differ = sum(((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(sketch(one), sketch(other)))
+            assert 0 < differ <= len(np.setxor1d(one, other)) if changed else differ == 0
+
+
+def test_copies_that_are_similar_to_one_text_only_take_few_jobs(make_docs, spark):
+    # Made-up texts: each copy has changes of its own, so two copies differ by twice as much as copy and original.
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    original = rng.choices(words, k=200)
+    rows = [(200, " ".join(original))]
+    for i in range(200):
+        text = list(original)
+        for at in rng.sample(range(10, 190, 5), 4):
+            text[at] = f"{i}-{at}"
+        rows.append((i, " ".join(text)))
+    docs = make_docs([(i, text, None) for i, text in rows])
+    spark.sparkContext.setJobGroup("similar-copies", "groups of similar copies")
+    got = similar_groups(docs).select("doc_id", "n_shingles", "component_id").collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("similar-copies"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, got), key=str) == brute_groups(rows)
+    assert jobs < 150
+
+
 def test_one_document_of_each_group_stays(make_docs):
     rows = sample_rows()
     docs = make_docs([(i, text, None) for i, text in rows])
