@@ -41,6 +41,7 @@ from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,32 +193,33 @@ def _repeated_codes(width: int):
     return run
 
 
-def common_order(texts: DataFrame, width: int, most: int) -> CodeOrder:
-    """The order in which up to ``most`` of the most common n-grams come last.
+def common_order(texts: DataFrame, width: int, most: int) -> Broadcast:
+    """The order (:class:`CodeOrder`) in which up to ``most`` of the most common n-grams come last.
 
     n-grams are counted over all texts where they occur more than once in a
     few million; which of them count as common only decides how many sets meet.
     """
     counted = texts.mapInArrow(_repeated_codes(width), "code long, texts long")
     top = counted.groupBy("code").agg(F.sum("texts").alias("texts")).orderBy(F.desc("texts"), "code").limit(most)
-    return CodeOrder(top.toArrow()["code"].to_numpy()[::-1])
+    order = CodeOrder(top.toArrow()["code"].to_numpy()[::-1])
+    return texts.sparkSession.sparkContext.broadcast(order)  # once, for all steps
 
 
-def _sizes(order: CodeOrder, width: int):
+def _sizes(order: Broadcast, width: int):
     def step(found: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, row_key, text in found:
-            codes = order.set_of(text, width)
+            codes = order.value.set_of(text, width)
             yield doc_id, row_key, len(codes), set_id(codes), sketch(codes)
 
     numbers = [(name, pa.int64()) for name in ("doc_id", "row_key", "size", "set")]
     return row_mapper(step, pa.schema([*numbers, ("sketch", pa.list_(pa.int64()))]))
 
 
-def _keys(order: CodeOrder, width: int, percent: int):
+def _keys(order: Broadcast, width: int, percent: int):
     def step(found: Iterator[tuple]) -> Iterator[tuple]:
         seen: set[int | None] = {None}
         for (text,) in found:
-            codes = order.set_of(text, width)
+            codes = order.value.set_of(text, width)
             of = set_id(codes)
             # Copies within a partition meet others only once.
             if of not in seen:
@@ -227,18 +229,18 @@ def _keys(order: CodeOrder, width: int, percent: int):
     return row_mapper(step, pa.schema([("set", pa.int64()), ("size", pa.int64()), ("keys", pa.list_(pa.int64()))]), 256)
 
 
-def _links(order: CodeOrder, width: int, percent: int):
+def _links(order: Broadcast, width: int, percent: int):
     def step(found: Iterator[tuple]) -> Iterator[tuple]:
         for (hub, _), group in groupby(found, key=lambda row: row[:2]):
-            query = order.set_of(next(group)[4], width)
+            query = order.value.set_of(next(group)[4], width)
             while part := list(islice(group, TREE_SIZE)):
-                for i in tree_matches(query, [order.set_of(row[4], width) for row in part], percent):
+                for i in tree_matches(query, [order.value.set_of(row[4], width) for row in part], percent):
                     yield hub, part[i][3]
 
     return row_mapper(step, pa.schema([("hub", pa.int64()), ("set", pa.int64())]))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, order: CodeOrder, width: int, percent: int) -> DataFrame:
+def _compare(pairs: DataFrame, texts: DataFrame, order: Broadcast, width: int, percent: int) -> DataFrame:
     """Those ``pairs`` (hub, set) whose ``texts`` (set, text) are similar.
 
     A hub with many sets meets them in several cells.
@@ -252,7 +254,7 @@ def _compare(pairs: DataFrame, texts: DataFrame, order: CodeOrder, width: int, p
     return sorted_sides.mapInArrow(_links(order, width, percent), "hub long, set long")
 
 
-def _meeting_sets(docs: DataFrame, sized: DataFrame, order: CodeOrder, width: int, percent: int) -> DataFrame:
+def _meeting_sets(docs: DataFrame, sized: DataFrame, order: Broadcast, width: int, percent: int) -> DataFrame:
     """Sets by the keys that they share with others: code (the key), set, size, ``rest`` (the codes from there on), sketch.
 
     Of keys that the same sets share, one stays.
@@ -373,6 +375,7 @@ def similar_groups(
         met = met.join(hubs.select("code", "set"), ["code", "set"], "left_anti")
         slots *= more_hubs
         small = SMALL_GROUP * slots
+    order.destroy()
 
     sized = sized.join(roots.withColumnRenamed("node", "set"), "set", "left")
     sized = sized.withColumn("set", F.coalesce("root", "set"))
