@@ -24,13 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = both.groupBy("node").agg(F.min("root").alias("least"))
         large = (
             edges.select(F.col("root").alias("at"), F.col("node").alias("other"))
-            .join(least.withColumnRenamed("node", "at"), "at")
+            .join(least.withColumnRenamed("node", "at").hint("merge"), "at")
             .select(F.col("other").alias("node"), F.least("at", "least").alias("root"))
-        ).distinct()
+        ).repartition("node")  # once, for the minimum and for the join
         least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = large.join(least, "node")
-        hung = small.where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        edges = written(least.select("node", F.col("least").alias("root")).unionByName(hung).distinct(), "edges")
+        small = large.join(least.hint("merge"), "node")
+        hung = F.array(*[F.struct(F.col(end).alias("node"), F.col("least").alias("root")) for end in ("node", "root")])
+        edges = written(small.select(F.inline(hung)).where("node != root").distinct(), "edges")
     return edges
 
 

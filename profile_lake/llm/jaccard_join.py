@@ -241,23 +241,26 @@ def _links(order: Broadcast, width: int, percent: int):
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, order: Broadcast, width: int, percent: int) -> DataFrame:
-    """Those ``pairs`` (hub, set) whose ``texts`` (set, text) are similar.
+    """Those ``pairs`` (hub, set), which may repeat, whose ``texts`` (set, text) are similar.
 
     A hub with many sets meets them in several cells.
     """
+    # Dealt out once, for counting and for joining. Without the condition Spark adds it to some uses only, and deals out again.
+    pairs = pairs.where("hub is not null and set is not null").repartition("hub").distinct()
     cells = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TREE_SIZE).alias("cells"))
-    pairs = pairs.join(cells, "hub").select("hub", F.pmod(F.xxhash64("set"), "cells").alias("cell"), "set")
-    hubs = pairs.select("hub", "cell").distinct().select("hub", "cell", F.lit(0).alias("role"), F.col("hub").alias("set"))
-    sides = hubs.unionByName(pairs.select("hub", "cell", F.lit(1).alias("role"), "set"))
-    sides = sides.join(texts, "set").select("hub", "cell", "role", "set", "text")
+    hubs = cells.select("hub", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"))
+    hubs = hubs.select("hub", "cell", F.lit(0).alias("role"), F.col("hub").alias("set"))
+    members = pairs.join(cells.hint("merge"), "hub")
+    members = members.select("hub", F.pmod(F.xxhash64("set"), "cells").alias("cell"), F.lit(1).alias("role"), "set")
+    sides = hubs.unionByName(members).hint("merge").join(texts, "set").select("hub", "cell", "role", "set", "text")
     sorted_sides = sides.repartition("hub", "cell").sortWithinPartitions("hub", "cell", "role", "set")
     return sorted_sides.mapInArrow(_links(order, width, percent), "hub long, set long")
 
 
 def _meeting_sets(docs: DataFrame, sized: DataFrame, order: Broadcast, width: int, percent: int) -> DataFrame:
-    """Sets by the keys that they share with others: code (the key), set, size, ``rest`` (the codes from there on), sketch.
+    """Sets by the keys that they share with others: code (the key), set, size, ``rest`` (the codes from there on), members, sketch.
 
-    Of keys that the same sets share, one stays.
+    Of keys that the same sets share, one stays; ``members`` is how many sets share it.
     """
     keys = docs.select("text").mapInArrow(_keys(order, width, percent), "set long, size long, keys array<long>")
     keys = keys.select("set", "size", F.posexplode("keys").alias("at", "code"))
@@ -272,8 +275,10 @@ def _meeting_sets(docs: DataFrame, sized: DataFrame, order: Broadcast, width: in
     met = written(keys.join(shared.select("code").hint("merge"), "code").distinct(), "jaccard-meetings")
     groups = met.groupBy("code").agg(F.bit_xor(F.xxhash64("set", "packed")).alias("group"), F.count(F.lit(1)).alias("members"))
     groups = groups.groupBy("group", "members").agg(F.min("code").alias("code"))
-    met = met.join(groups.select("code"), "code").select("code", "set", size.alias("size"), rest.alias("rest"))
-    return written(met.join(sized.select("set", "sketch").dropDuplicates(["set"]), "set"), "jaccard-groups")
+    met = met.join(groups.select("code", "members").hint("merge"), "code")
+    met = met.select("code", "set", size.alias("size"), rest.alias("rest"), "members")
+    sketches = sized.select("set", "sketch").dropDuplicates(["set"])
+    return written(met.join(sketches.hint("merge"), "set"), "jaccard-groups")
 
 
 def _unconnected(met: DataFrame, roots: DataFrame) -> DataFrame:
@@ -288,7 +293,7 @@ def _unconnected(met: DataFrame, roots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("members"),
     )
     still = still.where("least < most and any_early").select("code", "members")
-    return written(named.join(still, "code"), "jaccard-unconnected")
+    return written(named.join(still.hint("merge"), "code"), "jaccard-unconnected")
 
 
 def _reach(rest: Column, sizes: Column, percent: int) -> Column:
@@ -305,13 +310,13 @@ def _close(sizes: Column, percent: int) -> Column:
 def _meetings(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     """Pairs of a member and a hub that aren't connected yet and can be similar if no code before is shared.
 
-    Any two similar sets pass at the first code that they share.
+    Any two similar sets pass at the first code that they share. Pairs that share several codes may repeat.
     """
     hubs = hubs.select("code", *[F.col(c).alias(f"hub_{c}") for c in ("set", "root", "size", "rest", "sketch")])
     sizes = F.col("size") + F.col("hub_size")
     near = _reach(F.least("rest", "hub_rest"), sizes, percent) & _close(sizes, percent)
-    met = members.join(hubs, "code").where((F.col("root") != F.col("hub_root")) & near)
-    return met.select(F.least("hub_set", "set").alias("hub"), F.greatest("hub_set", "set").alias("set")).distinct()
+    met = members.join(hubs.hint("merge"), "code").where((F.col("root") != F.col("hub_root")) & near)
+    return met.select(F.least("hub_set", "set").alias("hub"), F.greatest("hub_set", "set").alias("set"))
 
 
 def _hubs(met: DataFrame, small: int, slots: int) -> DataFrame:
@@ -346,8 +351,8 @@ def similar_groups(
     met = met.withColumn("early", _reach(F.col("rest"), 2 * F.col("size"), percent))
 
     # One row of docs holds the text of each set that is still in question.
-    holders = sized.join(met.select("set").distinct(), "set").groupBy("set").agg(F.min("row_key").alias("row_key"))
-    held = docs.select("row_key", "text").join(holders, "row_key").dropDuplicates(["row_key"])
+    holders = sized.join(met.select("set").distinct().hint("merge"), "set").groupBy("set").agg(F.min("row_key").alias("row_key"))
+    held = docs.select("row_key", "text").join(holders.hint("merge"), "row_key").dropDuplicates(["row_key"])
     held = written(held.select("set", "text"), "jaccard-texts")
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -357,8 +362,7 @@ def similar_groups(
     # At first each set is compared with one hub only, the least that its keys lead to and its sketch is close to:
     # that connects most copies.
     slots, small = more_hubs, SMALL_GROUP * more_hubs
-    members = met.groupBy("code").agg(F.count(F.lit(1)).alias("members"))
-    alone = met.join(members, "code").withColumn("root", F.col("set"))
+    alone = met.withColumn("root", F.col("set"))
     first = _meetings(alone, _hubs(alone, small, slots), percent).groupBy("set").agg(F.min("hub").alias("hub"))
     roots = connected_components(compared(first))
     while True:
