@@ -64,25 +64,30 @@ def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).drop(PART_COL)
 
 
-def first_rows_writer(path: str, key: str, order: Sequence[str], arrival: str, remember_days: int, prepare):
+def first_rows_writer(
+    path: str, key: str, order: Sequence[str], arrival: str, remember_days: int, prepare, choices=lambda rows: rows
+):
     """A ``foreachBatch`` function that appends each ``key`` once: its least row by ``order`` in the first batch that has it.
 
-    ``prepare`` turns a batch into rows that have these columns and
-    ``arrival``, a timestamp. The table at ``path`` is its own memory: keys are
+    ``prepare`` turns a batch into rows with ``arrival``, a timestamp. They are
+    persisted, so that a batch is read once, and ``choices`` makes of them the
+    rows to choose from, which have all these columns; ``arrival`` is null in
+    rows that it leaves out. The table at ``path`` is its own memory: keys are
     looked up among the rows that arrived up to ``remember_days`` before the
     batch's first, which are found by partition, so older ones cost nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = prepare(batch)
-        others = [name for name in rows.columns if name != key]
-        first = rows.groupBy(key).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first")).select(key, "_first.*")
-        first = first.withColumns({PART_COL: F.to_date(arrival), BATCH_COL: F.lit(batch_id).cast("long")}).persist()
+        stored = prepare(batch).persist()
         try:
-            since = first.agg(F.date_sub(F.min(PART_COL), remember_days)).first()[0]
+            since = stored.agg(F.date_sub(F.min(F.to_date(arrival)), remember_days)).first()[0]
             if since is None:
                 return
+            rows = choices(stored)
+            others = [name for name in rows.columns if name != key]
+            first = rows.groupBy(key).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first")).select(key, "_first.*")
+            first = first.withColumns({PART_COL: F.to_date(arrival), BATCH_COL: F.lit(batch_id).cast("long")})
             new = first
             if _exists(spark, path):
                 earlier = spark.read.schema(first.schema).parquet(path)
@@ -90,7 +95,7 @@ def first_rows_writer(path: str, key: str, order: Sequence[str], arrival: str, r
                 new = first.join(earlier.select(key), key, "left_anti")
             _overwrite_parts(new, path, PART_COL, BATCH_COL)
         finally:
-            first.unpersist()
+            stored.unpersist()
 
     return write
 
