op8_version_sketch: cut paragraphs and compare sketches with less Python work

Symptom: Nearly all of the time went into Python: 975 of 1,059 CPU seconds per GB over 0.51 GB of documents.
Evidence: Over 3,000 documents, cutting texts into words and joining these to paragraphs, with their digests, took 2.9 s. Comparing sketches took 6.6 s, much of it in method calls for each digest found.
Fix: One regular expression cuts a whole paragraph at a time, and differences are taken out of the sketch in one plain loop. Paragraphs, digests and fingerprints stay the same.
Effect: at 0.6 GB of input CPU 642 -> 691 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 46 -> 50 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6211 -> 4582 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 64 -> 42 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 402 -> 259 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import re
 from base64 import b64encode
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from operator import sub, xor
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,9 @@ FIRST_CELLS = 30
 LARGER = 4
 #: Longer paragraphs count as several, of so many words each.
 PARAGRAPH_WORDS = 8
-#: A word with the space after it; a longer word, or text that is written without spaces, counts as several.
-WORD = re.compile("[^ ]{1,16} ?| ")
+#: As many words as a paragraph may have, each with the space after it; a longer word, or text that is written without
+#: spaces, counts as several.
+PARAGRAPHS = {size: re.compile(f"(?:[^ ]{{1,16}}+ ?+| ){{0,{size}}}+") for size in (1, 2, 4, PARAGRAPH_WORDS)}
 
 
 def paragraph_digests(text: str | None) -> list[int]:
@@ -36,17 +37,18 @@ def paragraph_digests(text: str | None) -> list[int]:
     The first paragraphs of a text are shorter, so that a text of few words has several, too.
     """
     digests: list[int] = []
-    seen: Counter[str] = Counter()
+    seen: dict[str, int] = {}
     for line in text.split("\n") if text else ():
-        words = WORD.findall(line)
         start = 0
-        while start < len(words) or not start:
+        while True:
             size = min(PARAGRAPH_WORDS, 1 << min(len(digests) // 2, 3))
-            paragraph = "".join(words[start : start + size])
-            start += size
-            seen[paragraph] += 1
-            data = f"{seen[paragraph]} {paragraph}".encode("utf-8", "surrogatepass")
+            paragraph = PARAGRAPHS[size].match(line, start)[0]
+            seen[paragraph] = times = seen.get(paragraph, 0) + 1
+            data = f"{times} {paragraph}".encode("utf-8", "surrogatepass")
             digests.append(int.from_bytes(blake2b(data, digest_size=8).digest(), "little"))
+            start += len(paragraph)
+            if start == len(line):
+                break
     return digests
 
 
@@ -63,36 +65,31 @@ class Sketch:
                 sums[cell] ^= digest
                 checks[cell] ^= check
 
-    def _add(self, digest: int, times: int) -> tuple[int, int, int]:
-        third = len(self.counts) // 3
-        at = digest % third, third + (digest >> 20) % third, 2 * third + (digest >> 40) % third
-        check = self._check(digest)
-        for cell in at:
-            self.counts[cell] += times
-            self.sums[cell] ^= digest
-            self.checks[cell] ^= check
-        return at
-
-    @staticmethod
-    def _check(digest: int) -> int:
-        return (digest * 0x9E3779B97F4A7C15 >> 29) & 0xFFFFFFFF
-
     def differences(self, other: Sketch) -> tuple[list[int], list[int]] | None:
         """The digests that only this one has and that only ``other`` has; None if there are too many to tell."""
-        rest = Sketch(0)
-        rest.counts = [a - b for a, b in zip(self.counts, other.counts, strict=True)]
-        rest.sums = [a ^ b for a, b in zip(self.sums, other.sums, strict=True)]
-        rest.checks = [a ^ b for a, b in zip(self.checks, other.checks, strict=True)]
+        counts = list(map(sub, self.counts, other.counts))
+        sums = list(map(xor, self.sums, other.sums))
+        checks = list(map(xor, self.checks, other.checks))
+        third = len(counts) // 3
         own: list[int] = []
         others: list[int] = []
-        open_cells = [i for i, count in enumerate(rest.counts) if count in (1, -1)]
+        open_cells = [i for i, count in enumerate(counts) if count in (1, -1)]
         while open_cells:
             cell = open_cells.pop()
-            count, digest = rest.counts[cell], rest.sums[cell]
-            if count in (1, -1) and rest.checks[cell] == self._check(digest):
-                (own if count == 1 else others).append(digest)
-                open_cells.extend(i for i in rest._add(digest, -count) if rest.counts[i] in (1, -1))
-        return None if any(rest.counts) or any(rest.sums) else (own, others)
+            count, digest = counts[cell], sums[cell]
+            if count not in (1, -1):
+                continue
+            check = (digest * 0x9E3779B97F4A7C15 >> 29) & 0xFFFFFFFF
+            if checks[cell] != check:
+                continue
+            (own if count == 1 else others).append(digest)
+            for i in (digest % third, third + (digest >> 20) % third, 2 * third + (digest >> 40) % third):
+                counts[i] -= count
+                sums[i] ^= digest
+                checks[i] ^= check
+                if counts[i] in (1, -1):
+                    open_cells.append(i)
+        return None if any(counts) or any(sums) else (own, others)
 
     def to_text(self) -> str:
         """The cells in base64; equal documents have equal ones."""

@@ -1,4 +1,4 @@
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import pytest
 
@@ -73,6 +73,18 @@ def test_short_texts_and_texts_without_spaces_are_like_their_edits(text):
     assert Fingerprint(text).likeness(Fingerprint("#" * len(text))) == 0
 
 
+def test_paragraphs_have_so_many_words():
+    # Made-up text with repeats, empty lines, many spaces and a word of more than 16 letters.
+    text = "a b  c\n\n\n" + "x" * 20 + " d e f g h i j k l m\r\n " + "é n\n" * 2
+    cut = ["a ", "b ", " c", "", "", "x" * 16 + "xxxx d e ", "f g h i j k l m\r", " é n", "é n", ""]
+    digests = []
+    for i, paragraph in enumerate(cut):
+        data = f"{cut[: i + 1].count(paragraph)} {paragraph}".encode()
+        digests.append(int.from_bytes(blake2b(data, digest_size=8).digest(), "little"))
+    assert paragraph_digests(text) == digests
+    assert paragraph_digests("") == paragraph_digests(None) == []
+
+
 def test_versions_in_a_table(spark):
     rows = [(1, "a\nb", "a\nc"), (1, None, ""), (None, "a", None)]
     table = spark.createDataFrame(rows, "doc_id long, old string, new string").selectExpr("*", "'x' as fingerprint")
